@@ -172,3 +172,144 @@ def continue_songplay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                                    P.next_key(wh, load_id) if wh.exists(SONGPLAYS) else 1)
         P.guarded_write(wh, facts, SONGPLAYS, load_id)
     return wh.read(SONGPLAYS)
+
+
+# staging maintenance ---------------------------------------------------------
+def dedupe_event_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event staging with one row per logged event, written and read back."""
+    from starflow.operators.analytics import unique_events
+
+    wh = Warehouse.fresh(spark, "dedupe")
+    P.guarded_write(wh, unique_events(src.event_stg(spark, data_dir)), EVENT_STG, new_load_id())
+    return wh.read(EVENT_STG)
+
+
+# audits ----------------------------------------------------------------------
+def _audit(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(*_staging(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _events_job(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(src.event_stg(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _songs_job(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(src.song_stg(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _lines_job(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(src.log_lines(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+from starflow.operators import analytics as _a  # noqa: E402
+from starflow.operators import audits as _q  # noqa: E402
+from starflow.operators import facts as _f  # noqa: E402
+from starflow.operators import sessions as _s  # noqa: E402
+from starflow.operators import upserts as _u  # noqa: E402
+
+primary_key_audit = _audit(_q.primary_key_audit)
+not_null_audit = _audit(_q.not_null_audit)
+referential_integrity = _audit(_q.referential_integrity)
+unmatched_plays = _audit(_q.unmatched_plays)
+ambiguous_plays = _audit(_q.ambiguous_plays)
+validate_event_values = _events_job(_q.validate_event_values)
+catalogue_conflicts = _songs_job(_q.catalogue_conflicts)
+artist_variants = _songs_job(_q.artist_variants)
+raw_key_drift = _lines_job(_q.raw_key_drift)
+duplicate_log_lines = _lines_job(_q.duplicate_log_lines)
+late_log_lines = _lines_job(_q.late_log_lines)
+
+top_songs = _events_job(_a.top_songs)
+top_artists = _events_job(_a.top_artists)
+top_songs_per_day = _events_job(_a.top_songs_per_day)
+artist_listeners = _events_job(_a.artist_listeners)
+daily_plays = _events_job(_a.daily_plays)
+plays_by_hour = _events_job(_a.plays_by_hour)
+plays_by_weekday = _events_job(_a.plays_by_weekday)
+daily_active_users = _events_job(_a.daily_active_users)
+monthly_active_users = _events_job(_a.monthly_active_users)
+plays_by_level = _events_job(_a.plays_by_level)
+rolling_7day_active_users = _events_job(_a.rolling_7day_active_users)
+new_vs_returning_users = _events_job(_a.new_vs_returning_users)
+page_counts_daily = _events_job(_a.page_counts_daily)
+error_rate_daily = _events_job(_a.error_rate_daily)
+plays_rollup_cube = _events_job(_a.plays_rollup_cube)
+user_listening_time = _events_job(_a.user_listening_time)
+upgrade_conversions = _events_job(_a.upgrade_conversions)
+churned_users = _events_job(_a.churned_users)
+monthly_churn_rate = _events_job(_a.monthly_churn_rate)
+registration_cohort_retention = _events_job(_a.registration_cohort_retention)
+upgrade_funnel = _events_job(_a.upgrade_funnel)
+user_agent_breakdown = _events_job(_a.user_agent_breakdown)
+plays_by_user_state = _events_job(_a.plays_by_user_state)
+
+session_summary = _events_job(_s.session_summary)
+sessionize_by_gap = _events_job(_s.gap_sessions)
+song_feedback = _events_job(_s.song_feedback)
+consecutive_repeats = _events_job(_s.consecutive_repeats)
+
+plays_by_release_decade = _audit(_f.plays_by_release_decade)
+plays_by_artist_place = _audit(_f.plays_by_artist_place)
+plays_wide = _audit(_f.plays_wide)
+catalogue_by_decade = _songs_job(_f.catalogue_by_decade)
+
+
+# keyed dimensions ------------------------------------------------------------
+def _store_version(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as the next version of a keyed table and read it back.
+
+    The new version is computed from the current one, so it is first
+    checkpointed (lineage cut, rows materialised in the scratch folder)
+    and then written over the table.
+    """
+    from starflow.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(wh.spark)
+    snap = df.checkpoint()
+    snap.write.mode("overwrite").format("parquet").saveAsTable(wh.name(name))
+    return wh.spark.table(wh.name(name))
+
+
+def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all events into the current-users table, then merge again (no-op)."""
+    events = src.event_stg(spark, data_dir)
+    wh = Warehouse.fresh(spark, "usercur")
+    state = _store_version(wh, "users_current", _u.merge_users_current(None, events))
+    state = _store_version(wh, "users_current", _u.merge_users_current(state, events))
+    return _u.users_current_view(state)
+
+
+def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = src.event_stg(spark, data_dir)
+    wh = Warehouse.fresh(spark, "levelhist")
+    starts = _store_version(wh, "level_starts", _u.merge_level_history(None, events))
+    starts = _store_version(wh, "level_starts", _u.merge_level_history(starts, events))
+    return _u.periods_from_starts(starts)
+
+
+def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    songs = src.song_stg(spark, data_dir)
+    wh = Warehouse.fresh(spark, "artistcur")
+    return _store_version(wh, "artists_current", _u.current_artists(songs))
+
+
+def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    songs = src.song_stg(spark, data_dir)
+    wh = Warehouse.fresh(spark, "songcur")
+    return _store_version(wh, "songs_current", _u.current_songs(songs))
