@@ -201,7 +201,7 @@ def upgrade_conversions(events: DataFrame) -> DataFrame:
     order = F.struct("ts", "sessionId", "itemInSession")
     up = (_known(events).where(F.col("page") == "Submit Upgrade").groupBy("userId")
           .agg(F.min("ts").alias("up_ts"),
-               F.min_by("registration", order).alias("registration")))
+               F.min_by(F.struct("registration"), order)["registration"].alias("registration")))
     plays = unique_plays(events, "userId").select("userId", "ts")
     before = (plays.join(up.select("userId", "up_ts"), "userId")
               .where(F.col("ts") < F.col("up_ts")).groupBy("userId")
@@ -425,7 +425,8 @@ FROM u WHERE userId IS NOT NULL GROUP BY userId"""
 
 UPGRADE_CONVERSIONS_SQL = f"""
 WITH up AS (
-  SELECT userId, min(ts) AS up_ts, arg_min(registration, (ts, sessionId, itemInSession)) AS reg
+  SELECT userId, min(ts) AS up_ts,
+         arg_min([registration], (ts, sessionId, itemInSession))[1] AS reg
   FROM event_stg WHERE page = 'Submit Upgrade' AND userId IS NOT NULL GROUP BY userId),
 p AS (SELECT DISTINCT * FROM event_stg WHERE page = 'NextSong' AND userId IS NOT NULL)
 SELECT up.userId, make_timestamp((up_ts // 1000) * 1000000) AS upgraded_at,
@@ -436,8 +437,9 @@ FROM up"""
 CHURNED_USERS_SQL = """
 WITH c AS (
   SELECT userId, min(ts) AS c_ts,
-         arg_min(level, (ts, sessionId, itemInSession)) AS level,
-         arg_min(registration, (ts, sessionId, itemInSession)) AS reg
+         arg_min({'level': level, 'reg': registration}, (ts, sessionId, itemInSession)).level
+           AS level,
+         arg_min({'level': level, 'reg': registration}, (ts, sessionId, itemInSession)).reg AS reg
   FROM event_stg WHERE page = 'Cancellation Confirmation' AND userId IS NOT NULL GROUP BY userId),
 p AS (SELECT userId, count(*) AS plays FROM (SELECT DISTINCT * FROM event_stg
       WHERE page = 'NextSong' AND userId IS NOT NULL) GROUP BY userId)

@@ -118,12 +118,12 @@ def current_songs(songs: DataFrame) -> DataFrame:
 
 
 UPSERT_USERS_CURRENT_SQL = """
-SELECT userId, arg_max(firstName, (ts, sessionId, itemInSession)) AS firstName,
-       arg_max(lastName, (ts, sessionId, itemInSession)) AS lastName,
-       arg_max(gender, (ts, sessionId, itemInSession)) AS gender,
-       arg_max(level, (ts, sessionId, itemInSession)) AS level,
-       make_timestamp((max(ts) // 1000) * 1000000) AS last_seen
-FROM event_stg WHERE userId IS NOT NULL GROUP BY userId"""
+WITH l AS (SELECT userId, arg_max([firstName, lastName, gender, level],
+                                  (ts, sessionId, itemInSession)) AS s, max(ts) AS ts
+           FROM event_stg WHERE userId IS NOT NULL GROUP BY userId)
+SELECT userId, s[1] AS firstName, s[2] AS lastName, s[3] AS gender, s[4] AS level,
+       make_timestamp((ts // 1000) * 1000000) AS last_seen
+FROM l"""
 
 USERS_LEVEL_HISTORY_SQL = """
 WITH u AS (SELECT DISTINCT userId, level, ts, sessionId, itemInSession FROM event_stg
