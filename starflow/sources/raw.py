@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """One row per file below ``location``: (path, body)."""
-    df = (spark.read.option("recursiveFileLookup", "true")
-          .option("wholetext", "true").text(location))
+    df = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
