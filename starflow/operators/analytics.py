@@ -512,3 +512,9 @@ p AS (SELECT userId, sessionId, itemInSession,
 c AS (SELECT DISTINCT sessionId, itemInSession, userId, trim(unnest(string_split(part, '-'))) AS state
       FROM p)
 SELECT state, count(*) AS plays, count(DISTINCT userId) AS listeners FROM c GROUP BY state"""
+
+HOURLY_PLAYS_SQL = _UP + """
+SELECT make_timestamp((ts // 3600000) * 3600000000) AS window_start, count(*) AS plays,
+       count(DISTINCT userId) AS listeners
+FROM u GROUP BY 1"""
+STREAM_HOURLY_PLAYS_SQL = HOURLY_PLAYS_SQL

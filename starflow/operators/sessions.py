@@ -142,3 +142,6 @@ l AS (SELECT *, lag(song) OVER w AS ps, lag(artist) OVER w AS pa FROM p
       WINDOW w AS (PARTITION BY sessionId ORDER BY itemInSession))
 SELECT song, artist, count(*) AS repeats, count(DISTINCT sessionId) AS sessions
 FROM l WHERE ps = song AND pa = artist GROUP BY song, artist"""
+
+STREAM_USER_SESSIONS_SQL = """
+SELECT userId, started, ended, events, plays FROM (""" + SESSIONIZE_BY_GAP_SQL + ")"

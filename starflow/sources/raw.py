@@ -20,17 +20,20 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
 
 
-def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
-    """One row per line of every file below ``location``: (file, line_no, body).
+def split_lines(files: DataFrame) -> DataFrame:
+    """(path, body) file rows to (file, line_no, body) line rows.
 
     Lines are split on '\\n' (a trailing '\\r' is kept, as the bytes are);
     the empty piece after a final newline is not a line.
     """
-    files = read_files(spark, location)
-    lines = files.select(
-        F.col("path").alias("file"),
-        F.posexplode(F.split(F.col("body"), "\n")).alias("pos", "body"),
-        F.size(F.split(F.col("body"), "\n")).alias("n"),
-        F.col("body").endswith("\n").alias("ends_nl"))
-    return (lines.where(~((F.col("pos") == F.col("n") - 1) & F.col("ends_nl")))
-            .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "body"))
+    parts = F.split(F.col("body"), "\n")
+    lines = files.select(F.col("path").alias("file"), F.posexplode(parts).alias("pos", "line"),
+                         F.size(parts).alias("n"), F.col("body").endswith("\n").alias("nl"))
+    return (lines.where(~((F.col("pos") == F.col("n") - 1) & F.col("nl")))
+            .select("file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                    F.col("line").alias("body")))
+
+
+def read_log_folder(spark: SparkSession, location: str) -> DataFrame:
+    """One row per line of every file below ``location``: (file, line_no, body)."""
+    return split_lines(read_files(spark, location))
