@@ -313,3 +313,27 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     songs = src.song_stg(spark, data_dir)
     wh = Warehouse.fresh(spark, "songcur")
     return _store_version(wh, "songs_current", _u.current_songs(songs))
+
+
+# increments ------------------------------------------------------------------
+def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from staging, add the delivered log files, add them again (no-op)."""
+    from starflow.plans import incremental as I
+
+    events, songs = _staging(spark, data_dir)
+    wh = Warehouse.fresh(spark, "incr")
+    P.reset_schema(wh)
+    P.run_from_staging_frames(wh, events, songs)
+    lines, manifest = src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir)
+    I.add_log_files(wh, lines, manifest)
+    I.add_log_files(wh, lines, manifest)
+    return I.star_sizes(wh)
+
+
+# approximate -----------------------------------------------------------------
+from starflow.operators import approx as _x  # noqa: E402
+
+approx_artist_listeners = _events_job(_x.approx_artist_listeners)
+approx_daily_active_users = _events_job(_x.approx_daily_active_users)
+approx_session_length_quantiles = _events_job(_x.approx_session_length_quantiles)
+approx_top_songs = _events_job(_x.approx_top_songs)
