@@ -11,11 +11,16 @@ as SQL NULL.
 - floating columns accept any number or numeric string;
 - '' is NULL for numeric columns; anything else (other text, an object, a
   boolean, a fraction for an integer) is rejected.
+
+Coercion runs in two projections: ``probe`` computes the expensive parts
+(pattern match, numeric cast) once per value as plain columns, and
+``verdict`` combines those columns. Written as one expression, the casts
+inside CASE branches would be evaluated again for every branch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,26 +33,80 @@ _INT_RANGES = {
 }
 
 
-def coerce(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """Return (value, ok) for one JSON value's text and a target type.
+def _numeric_kind(dtype: T.DataType) -> str | None:
+    if dtype in _INT_RANGES:
+        return "int"
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return "float"
+    if isinstance(dtype, T.StringType):
+        return None
+    raise TypeError(f"no JSON coercion for {dtype}")
 
-    ``ok`` is false only when the value is present and the column rejects it.
+
+def probe(text: Column, dtype: T.DataType, name: str) -> list[Column]:
+    """Helper columns for one value: ``{name}_n`` (looks numeric) and the cast."""
+    kind = _numeric_kind(dtype)
+    if kind is None:
+        return []
+    cast = "decimal(38,18)" if kind == "int" else "double"
+    return [text.rlike(NUMBER_PATTERN).alias(f"{name}_n"), text.try_cast(cast).alias(f"{name}_c")]
+
+
+def verdict(text: Column, dtype: T.DataType, name: str, field=F.col) -> tuple[Column, Column]:
+    """(value, ok) from the text and the ``probe`` columns of the same name.
+
+    ``field`` looks a probe column up by name (``F.col``, or a struct's
+    field access inside a higher-order function).
     """
-    if isinstance(dtype, T.StringType):
+    kind = _numeric_kind(dtype)
+    if kind is None:
         return text, F.lit(True)
     blank = text.isNull() | (text == F.lit(""))
-    numeric = text.rlike(NUMBER_PATTERN)
-    if dtype in _INT_RANGES:
+    looks, cast = field(f"{name}_n"), field(f"{name}_c")
+    if kind == "int":
         lo, hi = _INT_RANGES[dtype]
-        dec = F.when(numeric, text.try_cast("decimal(38,18)"))
-        whole = (dec.isNotNull() & (dec == F.floor(dec))
-                 & (dec >= F.lit(lo)) & (dec <= F.lit(hi)))
-        value = F.when(blank, F.lit(None)).when(whole, dec.cast(dtype)).cast(dtype)
-        ok = blank | whole
-        return value, ok
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        num = F.when(numeric, text.try_cast("double"))
-        ok = blank | num.isNotNull()
-        value = F.when(blank, F.lit(None)).otherwise(num).cast(dtype)
-        return value, ok
-    raise TypeError(f"no JSON coercion for {dtype}")
+        good = (looks & cast.isNotNull() & (cast == F.floor(cast))
+                & (cast >= F.lit(lo)) & (cast <= F.lit(hi)))
+    else:
+        good = looks & cast.isNotNull()
+    ok = blank | good
+    value = F.when(~blank & good, cast).cast(dtype)
+    return value, ok
+
+
+def coerce_frame(df: DataFrame, keep: list[str], texts: dict[str, Column],
+                 schema: T.StructType) -> DataFrame:
+    """Typed columns of ``schema`` plus ``_ok`` (all values accepted).
+
+    ``texts`` maps each field name to its JSON text column in ``df``.
+    """
+    probed = df.select(*keep, *[texts[f.name].alias(f"_t_{f.name}") for f in schema.fields],
+                       *[c for f in schema.fields
+                         for c in probe(texts[f.name], f.dataType, f"_p_{f.name}")])
+    typed, oks = [], []
+    for f in schema.fields:
+        value, ok = verdict(F.col(f"_t_{f.name}"), f.dataType, f"_p_{f.name}")
+        typed.append(value.alias(f.name))
+        oks.append(ok)
+    all_ok = oks[0]
+    for ok in oks[1:]:
+        all_ok = all_ok & ok
+    return probed.select(*keep, *typed, all_ok.alias("_ok"))
+
+
+def coerce(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
+    """(value, ok) as one expression, for places that check a single value."""
+    kind = _numeric_kind(dtype)
+    if kind is None:
+        return text, F.lit(True)
+    blank = text.isNull() | (text == F.lit(""))
+    looks = text.rlike(NUMBER_PATTERN)
+    if kind == "int":
+        lo, hi = _INT_RANGES[dtype]
+        cast = text.try_cast("decimal(38,18)")
+        good = (looks & cast.isNotNull() & (cast == F.floor(cast))
+                & (cast >= F.lit(lo)) & (cast <= F.lit(hi)))
+    else:
+        cast = text.try_cast("double")
+        good = looks & cast.isNotNull()
+    return F.when(~blank & good, cast).cast(dtype), blank | good

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.functions.values import coerce
+from starflow.functions.values import coerce_frame
 from starflow.schemas import EVENT_STG
 
 
@@ -55,22 +55,28 @@ def manifest_paths(manifest: DataFrame, width: int = len(EVENT_STG.columns)) ->
     return paths
 
 
-def _single_object_check(body: Column) -> tuple[Column, Column]:
-    """(variant array [object, sentinel], is exactly one JSON object)."""
-    def wrap(sentinel: str) -> Column:
-        return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{sentinel}"]')))
+def _wrap(body: Column, sentinel: str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{sentinel}"]')))
+
+
+def _holds(w: Column, sentinel: str) -> Column:
+    """The wrapped array is exactly [value, sentinel]."""
+    return (w.isNotNull()
+            & (F.try_variant_get(w, "$[1]", "string") == F.lit(sentinel))
+            & F.try_variant_get(w, "$[2]", "variant").isNull())
 
-    def holds(w: Column, sentinel: str) -> Column:
-        return (w.isNotNull()
-                & (F.try_variant_get(w, "$[1]", "string") == F.lit(sentinel))
-                & F.try_variant_get(w, "$[2]", "variant").isNull())
 
+def _is_single_object(body: Column, w: Column) -> Column:
+    """``w`` (the body wrapped with the first sentinel) holds one JSON object."""
     first, second = _SENTINELS
-    w1 = wrap(first)
-    starts_object = body.rlike(r"^\s*\{")
-    ok = starts_object & holds(w1, first) & F.when(
-        F.instr(body, f'"{first}"') > 0, holds(wrap(second), second)).otherwise(F.lit(True))
-    return w1, ok
+    return body.rlike(r"^\s*\{") & _holds(w, first) & F.when(
+        F.instr(body, f'"{first}"') > 0, _holds(_wrap(body, second), second)).otherwise(F.lit(True))
+
+
+def _single_object_check(body: Column) -> tuple[Column, Column]:
+    """(variant array [object, sentinel], is exactly one JSON object)."""
+    w = _wrap(body, _SENTINELS[0])
+    return w, _is_single_object(body, w)
 
 
 def _object_path(path: str) -> str:
@@ -79,35 +85,51 @@ def _object_path(path: str) -> str:
 
 
 def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
-    """Typed staging columns plus (file, line_no, body, reason) for every line."""
+    """Typed staging columns plus (file, line_no, body, reason) for every line.
+
+    Separate projections, so each step reads the previous one's columns:
+    the line is parsed once, its 18 mapped values are extracted once, and
+    the typing rules then work on plain strings.
+    """
     if len(paths) != len(EVENT_STG.columns):
         raise ManifestError(f"{len(paths)} paths for {len(EVENT_STG.columns)} columns")
+    keep = ["file", "line_no", "body"]
+    parsed = lines.select(*keep, _wrap(F.col("body"), _SENTINELS[0]).alias("_w"))
+    texts = parsed.select(
+        *keep, _is_single_object(F.col("body"), F.col("_w")).alias("_single"),
+        *[F.try_variant_get("_w", _object_path(p), "string").alias(f"_t{i}")
+          for i, p in enumerate(paths)])
+    typed = coerce_frame(texts, keep + ["_single"],
+                         {f.name: F.col(f"_t{i}") for i, f in enumerate(EVENT_STG.schema.fields)},
+                         EVENT_STG.schema)
     body = F.col("body")
-    w, single = _single_object_check(body)
-    typed, oks = [], []
-    for field, path in zip(EVENT_STG.schema.fields, paths):
-        text = F.try_variant_get(w, _object_path(path), "string")
-        value, ok = coerce(text, field.dataType)
-        typed.append(value.alias(field.name))
-        oks.append(ok)
-    all_ok = oks[0]
-    for ok in oks[1:]:
-        all_ok = all_ok & ok
     reason = (F.when(F.trim(body, F.lit(" \t\r\n")) == "", F.lit("empty"))
-              .when(~single, F.lit("malformed"))
-              .when(~all_ok, F.lit("bad_value")))
-    return lines.select("file", "line_no", "body", reason.alias("reason"), *typed)
+              .when(~F.col("_single"), F.lit("malformed"))
+              .when(~F.col("_ok"), F.lit("bad_value")))
+    return typed.select("file", "line_no", "body", reason.alias("reason"), *EVENT_STG.columns)
+
+
+def rows_where(df: DataFrame, cond: Column, columns: list[str]) -> DataFrame:
+    """The given columns of rows meeting ``cond``, evaluating it once per row.
+
+    A plain filter on a column derived from the parse would be pushed
+    below the parse, and a pushed-down predicate repeats the whole JSON
+    parse for every check it holds. A generator is a barrier for that
+    push-down: each row emits a one-element array when it qualifies and
+    nothing otherwise, and the checks stay computed once in the projection.
+    """
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in columns])))))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """Lines that load, in staging column order."""
-    return parsed.where(F.col("reason").isNull()).select(*EVENT_STG.columns)
+    return rows_where(parsed, F.col("reason").isNull(), EVENT_STG.columns)
 
 
 def bad_rows(parsed: DataFrame) -> DataFrame:
     """Quarantine rows: (file, line_no, body, reason) for lines that do not load."""
-    return (parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
-            .select("file", "line_no", "body", "reason"))
+    return rows_where(parsed, F.col("reason").isNotNull() & (F.col("reason") != "empty"),
+                      ["file", "line_no", "body", "reason"])
 
 
 def strict_rows(parsed: DataFrame) -> DataFrame:
@@ -121,5 +143,6 @@ def strict_rows(parsed: DataFrame) -> DataFrame:
                    F.col("line_no").cast("string"), F.lit(" of "), F.col("file"))
     first = EVENT_STG.columns[0]
     guarded = F.when(F.col("reason").isNotNull(), F.raise_error(msg)).otherwise(F.col(first))
-    return (parsed.where(F.col("reason").isNull() | (F.col("reason") != "empty"))
-            .select(guarded.alias(first), *EVENT_STG.columns[1:]))
+    nonempty = rows_where(parsed, F.col("reason").isNull() | (F.col("reason") != "empty"),
+                          ["reason", "file", "line_no", *EVENT_STG.columns])
+    return nonempty.select(guarded.alias(first), *EVENT_STG.columns[1:])
