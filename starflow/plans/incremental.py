@@ -36,12 +36,12 @@ def add_log_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame) -> str |
     eventlog.manifest_paths(manifest)   # reject a bad manifest before reading data
     new_lines = lines.join(_processed(wh).select("file").distinct(), "file", "left_anti")
     files = new_lines.select("file").distinct()
-    # One row: a digest of the sorted new file names (bounded by files per delivery).
-    digest = files.agg(F.sha2(F.concat_ws("\n", F.sort_array(F.collect_list("file"))), 256)
-                       .alias("d"), F.count(F.lit(1)).alias("n")).first()
+    # An order-independent digest of the new file names, from a plain aggregate.
+    digest = files.agg(F.bit_xor(F.xxhash64("file")).alias("x"), F.count(F.lit(1)).alias("n"),
+                       F.min(F.xxhash64(F.reverse("file"))).alias("m")).first()
     if not digest["n"]:
         return None
-    load_id = "inc-" + digest["d"][:20]
+    load_id = f"inc-{digest['n']}-{digest['x'] & (2**64 - 1):016x}-{digest['m'] & (2**64 - 1):016x}"
     P.load_event_log_tolerant(wh, new_lines, manifest, load_id)
     new_events = wh.read(EVENT_STG, load_id)
     songs = wh.read(SONG_STG)

@@ -47,9 +47,11 @@ def guarded_write(wh: Warehouse, df: DataFrame, spec: TableSpec, load_id: str) -
         if new is err:
             raise
         raise new from None
-    rows = wh.count(spec, load_id)
-    wh.commit(load_id, spec.name, rows)
-    return rows
+    stats = wh.read(spec, load_id).agg(
+        F.count(F.lit(1)).alias("n"),
+        *([F.max(spec.key[0]).alias("k")] if spec is SONGPLAYS else [])).first()
+    wh.commit(load_id, spec.name, stats["n"], stats["k"] if spec is SONGPLAYS else None)
+    return stats["n"]
 
 
 # schema ----------------------------------------------------------------------
@@ -141,12 +143,21 @@ def quarantine(wh: Warehouse, table: str) -> DataFrame:
 
 # star ------------------------------------------------------------------------
 def next_key(wh: Warehouse, load_id: str) -> int:
-    """One above the largest fact key held by other loads (1 when empty)."""
+    """One above the largest fact key held by other loads (1 when empty).
+
+    Read from the commit log, which keeps each load's largest key, so an
+    append never scans the fact table. Loads written without a commit
+    record are covered by a scan of just those partitions.
+    """
     if not wh.exists(SONGPLAYS):
         return 1
-    other = wh.read_with_load(SONGPLAYS).where(F.col("load_id") != load_id)
-    top = other.agg(F.max("songplayId")).first()[0]
-    return int(top or 0) + 1
+    logged = (wh.commits().where((F.col("table_name") == SONGPLAYS.name)
+                                 & (F.col("load_id") != load_id)))
+    top_logged = logged.agg(F.max("max_key")).first()[0]
+    unlogged = (wh.read_with_load(SONGPLAYS).where(F.col("load_id") != load_id)
+                .join(logged.select("load_id").distinct(), "load_id", "left_anti"))
+    top_unlogged = unlogged.agg(F.max("songplayId")).first()[0]
+    return max(int(top_logged or 0), int(top_unlogged or 0)) + 1
 
 
 def build_table(wh: Warehouse, spec: TableSpec, events: DataFrame, songs: DataFrame,

@@ -88,8 +88,8 @@ class Warehouse:
     def _create_commits(self) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(COMMITS)} "
-            "(load_id string, table_name string, row_count bigint, committed_at timestamp) "
-            "USING parquet")
+            "(load_id string, table_name string, row_count bigint, max_key bigint, "
+            "committed_at timestamp) USING parquet")
 
     # reads -----------------------------------------------------------------
     def read(self, spec: TableSpec, load_id: str | None = None) -> DataFrame:
@@ -155,11 +155,13 @@ class Warehouse:
         return self.read(spec, load_id).count()
 
     # commit log ------------------------------------------------------------
-    def commit(self, load_id: str, table: str, row_count: int) -> None:
+    def commit(self, load_id: str, table: str, row_count: int,
+               max_key: int | None = None) -> None:
+        """Record that ``table`` holds ``row_count`` rows of load ``load_id``."""
         self._create_commits()
         row = self.spark.createDataFrame(
-            [(load_id, table, int(row_count))],
-            "load_id string, table_name string, row_count bigint")
+            [(load_id, table, int(row_count), max_key)],
+            "load_id string, table_name string, row_count bigint, max_key bigint")
         row.select("*", F.current_timestamp().alias("committed_at")).write.insertInto(
             self.name(COMMITS))
 
