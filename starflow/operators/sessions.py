@@ -1,9 +1,8 @@
 """Session reports: logged sessions, gap-based sessions, in-session order.
 
-Per-session and per-user orderings use windows partitioned by the session
-or user. Spark's window operator spills to disk, so a long session is
-slow rather than fatal; gap sessionization additionally splits each user's
-timeline into day-long chunks so that no task ever holds a whole user.
+Orderings inside a session or a user's timeline are cut into chunks (of
+item numbers or days), so that no task ever holds a whole session or user,
+however long it is.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.timeparts import MS_PER_DAY, start_time
 from starflow.operators.analytics import unique_events, unique_plays
+from starflow.operators.ordered import neighbour
 
 SESSION_GAP_MS = 1_800_000
 
@@ -66,19 +66,28 @@ def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
         F.count(F.when(F.col("page") == "NextSong", 1)).alias("plays"))
 
 
+ITEM_CHUNK = 1024
+
+
+def _item_chunk() -> F.Column:
+    return F.floor(F.col("itemInSession") / F.lit(ITEM_CHUNK))
+
+
 def song_feedback(events: DataFrame) -> DataFrame:
-    """Plays and thumbs per song; a thumb goes to the session's previous play."""
+    """Plays and thumbs per song; a thumb goes to the session's previous play.
+
+    The previous play is found with a chunked neighbour lookup, so a very
+    long session never forms a single task.
+    """
     e = unique_events(events.where(F.col("page").isin("NextSong", "Thumbs Up", "Thumbs Down")))
     is_play = (F.col("page") == "NextSong") & F.col("song").isNotNull() & F.col("artist").isNotNull()
-    w = (Window.partitionBy("sessionId").orderBy("itemInSession")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    prior = F.last(F.when(is_play, F.struct("song", "artist")), ignorenulls=True).over(w)
-    tagged = e.select("page", is_play.alias("is_play"), "song", "artist", prior.alias("prior"))
-    credited = tagged.select(
-        F.when(F.col("is_play"), F.col("song")).otherwise(F.col("prior.song")).alias("song"),
-        F.when(F.col("is_play"), F.col("artist")).otherwise(F.col("prior.artist")).alias("artist"),
-        F.col("is_play"), "page")
-    credited = credited.where(F.col("is_play") | (F.col("page") != "NextSong"))
+    e = e.select("sessionId", "itemInSession", "page", "song", "artist", is_play.alias("is_play"))
+    e = neighbour(e, ["sessionId"], ["itemInSession"], _item_chunk(),
+                  F.struct("song", "artist"), F.col("is_play"), out="prior")
+    credited = e.where(F.col("is_play") | (F.col("page") != "NextSong")).select(
+        F.when(F.col("is_play"), F.col("song")).otherwise(F.col("prior.v.song")).alias("song"),
+        F.when(F.col("is_play"), F.col("artist")).otherwise(F.col("prior.v.artist")).alias("artist"),
+        "is_play", "page")
     per = credited.where(F.col("song").isNotNull()).groupBy("song", "artist").agg(
         F.count(F.when(F.col("is_play"), 1)).alias("plays"),
         F.count(F.when(F.col("page") == "Thumbs Up", 1)).alias("thumbs_up"),
@@ -87,11 +96,11 @@ def song_feedback(events: DataFrame) -> DataFrame:
 
 
 def consecutive_repeats(events: DataFrame) -> DataFrame:
-    p = unique_plays(events, "song", "artist")
-    w = Window.partitionBy("sessionId").orderBy("itemInSession")
-    prev = F.lag(F.struct("song", "artist")).over(w)
-    rep = p.select("sessionId", "song", "artist", prev.alias("prev")).where(
-        (F.col("prev.song") == F.col("song")) & (F.col("prev.artist") == F.col("artist")))
+    """Plays whose previous play in the session is the same song."""
+    p = unique_plays(events, "song", "artist").select("sessionId", "itemInSession", "song", "artist")
+    p = neighbour(p, ["sessionId"], ["itemInSession"], _item_chunk(),
+                  F.struct("song", "artist"), out="prev")
+    rep = p.where((F.col("prev.v.song") == F.col("song")) & (F.col("prev.v.artist") == F.col("artist")))
     return rep.groupBy("song", "artist").agg(F.count(F.lit(1)).alias("repeats"),
                                              F.countDistinct("sessionId").alias("sessions"))
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starflow.functions.timeparts import start_time
+from starflow.functions.timeparts import MS_PER_DAY, start_time
 from starflow.operators.analytics import unique_events
+from starflow.operators.ordered import neighbour
 
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 
@@ -44,30 +45,35 @@ def users_current_view(state: DataFrame) -> DataFrame:
                         start_time("ts").alias("last_seen"))
 
 
+def _day_chunk() -> F.Column:
+    return F.floor(F.col("ts") / F.lit(MS_PER_DAY))
+
+
+def _period_starts(rows: DataFrame) -> DataFrame:
+    """Rows whose level differs from the user's previous row (or that come first)."""
+    rows = neighbour(rows, ["userId"], EVENT_ORDER, _day_chunk(), F.col("level"), out="_prev")
+    new = F.col("_prev").isNull() | ~F.col("level").eqNullSafe(F.col("_prev.v"))
+    return rows.where(new).select("userId", "level", *EVENT_ORDER)
+
+
 def level_periods(events: DataFrame) -> DataFrame:
     """Validity intervals of each user's plan level (one row per period).
 
-    A window per user finds level changes; each period then becomes one
-    row, and a second window over periods (far fewer rows) links each to
-    the next.
+    Level changes come from a chunked neighbour lookup (one day per chunk),
+    so a very active user never forms a single task.
     """
     e = unique_events(events.where(F.col("userId").isNotNull())).select(
         "userId", "level", *EVENT_ORDER)
-    w = Window.partitionBy("userId").orderBy(*EVENT_ORDER)
-    prev = F.lag("level").over(w)
-    changes = e.withColumn("prev", prev).withColumn(
-        "new", F.col("prev").isNull() | ~F.col("level").eqNullSafe(F.col("prev")))
-    first_row = F.row_number().over(w) == 1
-    starts = changes.where(F.col("new") | first_row).select("userId", "level", *EVENT_ORDER)
-    return periods_from_starts(starts)
+    return periods_from_starts(_period_starts(e))
 
 
 def periods_from_starts(starts: DataFrame) -> DataFrame:
-    w = Window.partitionBy("userId").orderBy(*EVENT_ORDER)
-    nxt = F.lead("ts").over(w)
-    return starts.select(
+    nxt = neighbour(starts, ["userId"], EVENT_ORDER, _day_chunk(), F.col("ts"),
+                    direction="next", out="_next")
+    end = F.col("_next.v")
+    return nxt.select(
         "userId", "level", start_time("ts").alias("valid_from"),
-        start_time(nxt).alias("valid_to"), nxt.isNull().alias("is_current"))
+        start_time(end).alias("valid_to"), F.col("_next").isNull().alias("is_current"))
 
 
 def merge_level_history(starts: DataFrame | None, events: DataFrame) -> DataFrame:
@@ -81,10 +87,7 @@ def merge_level_history(starts: DataFrame | None, events: DataFrame) -> DataFram
         "userId", "level", *EVENT_ORDER)
     rows = new if starts is None else starts.unionByName(new).dropDuplicates(
         ["userId", *EVENT_ORDER])
-    w = Window.partitionBy("userId").orderBy(*EVENT_ORDER)
-    prev = F.lag("level").over(w)
-    return rows.withColumn("prev", prev).where(
-        F.col("prev").isNull() | ~F.col("level").eqNullSafe(F.col("prev"))).drop("prev")
+    return _period_starts(rows)
 
 
 def majority_variant(df: DataFrame, key: str, variant_cols: list[str]) -> DataFrame:
