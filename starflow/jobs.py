@@ -272,18 +272,9 @@ catalogue_by_decade = _songs_job(_f.catalogue_by_decade)
 
 # keyed dimensions ------------------------------------------------------------
 def _store_version(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as the next version of a keyed table and read it back.
-
-    The new version is computed from the current one, so it is first
-    checkpointed (lineage cut, rows materialised in the scratch folder)
-    and then written over the table.
-    """
-    from starflow.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(wh.spark)
-    snap = df.checkpoint()
-    snap.write.mode("overwrite").format("parquet").saveAsTable(wh.name(name))
-    return wh.spark.table(wh.name(name))
+    """Write ``df`` as the next committed version of a keyed table; read it back."""
+    wh.write_version(df, name)
+    return wh.read_current(name)
 
 
 def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:

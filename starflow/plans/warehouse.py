@@ -15,6 +15,7 @@ which are broadcast at join time only after their stored size is checked.
 from __future__ import annotations
 
 import re
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -154,6 +155,32 @@ class Warehouse:
     def count(self, spec: TableSpec, load_id: str | None = None) -> int:
         return self.read(spec, load_id).count()
 
+    # versioned keyed tables ------------------------------------------------
+    def write_version(self, df: DataFrame, name: str) -> str:
+        """Store ``df`` as the next version of table ``name`` and commit it.
+
+        Each version is its own partition; the commit log names the current
+        one. A merge that dies before its commit leaves the current version
+        untouched, and readers never see a half-written version.
+        """
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({cols}, {LOAD_COLUMN} string) "
+                       f"USING parquet PARTITIONED BY ({LOAD_COLUMN})")
+        version = f"v{time.time_ns():020d}-{new_load_id()[:6]}"
+        table_cols = self.spark.table(self.name(name)).columns
+        (df.withColumn(LOAD_COLUMN, F.lit(version)).select(*table_cols).write
+         .option("partitionOverwriteMode", "dynamic").insertInto(self.name(name), overwrite=True))
+        rows = self.spark.table(self.name(name)).where(F.col(LOAD_COLUMN) == version).count()
+        self.commit(version, name, rows)
+        return version
+
+    def read_current(self, name: str) -> DataFrame:
+        """The latest committed version of a versioned table."""
+        latest = (self.commits().where(F.col("table_name") == name)
+                  .orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).first())
+        df = self.spark.table(self.name(name))
+        return df.where(F.col(LOAD_COLUMN) == latest["load_id"]).drop(LOAD_COLUMN)
+
     # commit log ------------------------------------------------------------
     def commit(self, load_id: str, table: str, row_count: int,
                max_key: int | None = None) -> None:
