@@ -13,9 +13,11 @@ import unicodedata
 from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
+import pytest
 
 from starflow import jobs
 from starflow.schemas import EVENT_STG
+from tests.conftest import data_root
 
 NUM = re.compile(r"^-?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
 INT_RANGE = {"int": 2**31, "bigint": 2**63}
@@ -74,7 +76,9 @@ def line_reason(body):
     return None
 
 
-def test_quarantine_reasons_match_python(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_quarantine_reasons_match_python(spark, which):
+    sf001 = f"{data_root()}/{which}"
     table = pq.read_table(f"{sf001}/log_lines.parquet").to_pylist()
     expect = {(r["file"], r["line_no"]): line_reason(r["body"]) for r in table}
     expect = {k: v for k, v in expect.items() if v not in (None, "empty")}
@@ -83,7 +87,9 @@ def test_quarantine_reasons_match_python(spark, sf001):
     assert got == expect
 
 
-def test_raw_key_drift_matches_python(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_raw_key_drift_matches_python(spark, which):
+    sf001 = f"{data_root()}/{which}"
     lines = pq.read_table(f"{sf001}/log_lines.parquet").column("body").to_pylist()
     counts, nulls = {}, {}
     for body in lines:
@@ -98,7 +104,9 @@ def test_raw_key_drift_matches_python(spark, sf001):
     assert got == {k: (counts[k], nulls[k], k in EVENT_STG.columns) for k in counts}
 
 
-def test_late_lines_match_python(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_late_lines_match_python(spark, which):
+    sf001 = f"{data_root()}/{which}"
     expect = {}
     for r in pq.read_table(f"{sf001}/log_lines.parquet").to_pylist():
         obj = strict_object(r["body"])
@@ -118,7 +126,9 @@ def loose(s):
     return None if s is None else unicodedata.normalize("NFC", s.strip()).casefold()
 
 
-def test_unmatched_plays_match_python(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_unmatched_plays_match_python(spark, which):
+    sf001 = f"{data_root()}/{which}"
     events = pq.read_table(f"{sf001}/event_stg.parquet", columns=["page", "song", "artist"]).to_pylist()
     songs = pq.read_table(f"{sf001}/song_stg.parquet", columns=["title", "artist_name"]).to_pylist()
     exact = {(s["title"], s["artist_name"]) for s in songs}
@@ -137,3 +147,49 @@ def test_unmatched_plays_match_python(spark, sf001):
     got = {(r["song"], r["artist"]): (r["plays"], r["near_match"])
            for r in jobs.unmatched_plays(spark, sf001).collect()}
     assert got == expect
+
+
+def song_file_reason(body):
+    if body.strip(" \t\r\n") == "":
+        return "empty", []
+    dec = json.JSONDecoder(object_pairs_hook=_pairs_no_dupes, parse_constant=_reject)
+    i, objs = 0, []
+    while True:
+        while i < len(body) and body[i] in " \t\r\n":
+            i += 1
+        if i == len(body):
+            break
+        try:
+            obj, i = dec.raw_decode(body, i)
+        except ValueError:
+            return "malformed", []
+        if not isinstance(obj, dict):
+            return "malformed", []
+        objs.append(obj)
+    kinds = {"int": "int", "double": "double", "float": "double", "string": "string"}
+    from starflow.schemas import SONG_STG
+    for obj in objs:
+        for f in SONG_STG.schema.fields:
+            if not value_ok(obj.get(f.name), kinds[f.dataType.simpleString()]):
+                return "bad_value", []
+    return None, objs
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_song_quarantine_matches_python(spark, which):
+    from starflow.plans import pipeline as P
+    from starflow.plans.warehouse import Warehouse
+    from starflow.schemas import SONG_STG
+    from starflow.sources import tables as src
+
+    data = f"{data_root()}/{which}"
+    files = pq.read_table(f"{data}/song_files.parquet").to_pylist()
+    verdicts = {r["path"]: song_file_reason(r["body"]) for r in files}
+    wh = Warehouse.fresh(spark, "t")
+    good, bad = P.load_song_files_tolerant(wh, src.song_files(spark, data))
+    got = {r["path"]: r["reason"] for r in P.quarantine(wh, P.SONG_QUARANTINE).collect()}
+    assert got == {p: v[0] for p, v in verdicts.items() if v[0] is not None}
+    assert good == sum(len(v[1]) for v in verdicts.values() if v[0] is None)
+    titles = sorted((o.get("song_id"), o.get("title")) for v in verdicts.values() if v[0] is None
+                    for o in v[1])
+    assert sorted((r["song_id"], r["title"]) for r in wh.read(SONG_STG).collect()) == titles
