@@ -66,10 +66,10 @@ def line_stream(spark, folder, pattern="*.parquet", files_per_batch=None) -> Dat
 
 def raw_log_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
     """Raw JSON-lines files below ``folder`` as a stream of (file, line_no, body)."""
-    reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(folder).select(F.col("_metadata.file_path").alias("path"),
+    files = reader.text(folder, wholetext=True, recursiveFileLookup=True).select(F.col("_metadata.file_path").alias("path"),
                                        F.col("value").alias("body"))
     return split_lines(files)
 

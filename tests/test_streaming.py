@@ -105,3 +105,21 @@ def test_log_ingest_stream_equals_tolerant_batch_load(spark, sf001):
     first = good.groupBy("sessionId", "itemInSession").agg(
         F.min_by(F.struct(*EVENT_STG.columns), F.struct("file", "line_no")).alias("r")).select("r.*")
     assert_same_rows(got.collect(), first.collect())
+
+
+def test_raw_log_folder_stream_with_restart(spark):
+    from tests import fixtures as fx
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    fx.write_tree(root, {"2019/01/a.json": "\n".join(fx.EVENTS[:4]) + "\n"})
+    paths = eventlog.manifest_paths(fx.manifest(spark))
+    r = new_run(spark, "raw")
+    S.ingest_log_lines(S.raw_log_stream(spark, root), paths, r)
+    assert r.warehouse.read(EVENT_STG).count() == 4
+    # A second delivery, with one bad line, nested one level deeper.
+    fx.write_tree(root, {"2019/02/deep/b.json": "\n".join(fx.EVENTS[4:] + ["<html>"])})
+    S.ingest_log_lines(S.raw_log_stream(spark, root), paths, r)
+    S.ingest_log_lines(S.raw_log_stream(spark, root), paths, r)
+    assert r.warehouse.read(EVENT_STG).count() == 7
+    bad = spark.table(r.warehouse.name("event_quarantine")).collect()
+    assert [(b["line_no"], b["reason"]) for b in bad] == [(4, "malformed")]
