@@ -141,15 +141,12 @@ class Warehouse:
             out = require_not_null(out, spec.required, spec.name)
         out = out.withColumn(LOAD_COLUMN, F.lit(load_id))
         lay = spec.layout
-        # Rebalance on the bucket (or partition) column: rows of one bucket go
-        # to one task, so each bucket gets one file per load, and adaptive
-        # execution splits a bucket that a hot key makes too large.
+        # Bucketed tables rebalance on the bucket column: rows of one bucket
+        # go to one task, so each bucket gets one file per load, and adaptive
+        # execution splits a bucket that a hot key makes too large. Other
+        # tables are written straight from their producing stage.
         if lay.bucket_by:
             out = out.hint("rebalance", self.buckets or lay.buckets, lay.bucket_by)
-        elif lay.partition_by:
-            out = out.hint("rebalance", lay.partition_by)
-        else:
-            out = out.hint("rebalance")
         if lay.sort_by and not lay.bucket_by:
             keys = ([lay.partition_by] if lay.partition_by else []) + [lay.sort_by]
             out = out.sortWithinPartitions(*keys)

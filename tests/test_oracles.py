@@ -92,3 +92,20 @@ def test_songplay_keys_are_distinct_and_positive(spark, sf001):
     df = jobs.build_songplays(spark, sf001)
     row = df.selectExpr("count(*) n", "count(distinct songplayId) d", "min(songplayId) lo").first()
     assert row["n"] == row["d"] and row["lo"] >= 1
+
+
+ZONE_SENSITIVE = ["build_time", "daily_plays", "plays_by_hour", "plays_by_weekday",
+                  "monthly_active_users", "top_songs_per_day", "sessionize_by_gap",
+                  "upgrade_conversions", "registration_cohort_retention", "plays_rollup_cube",
+                  "primary_key_audit", "rolling_7day_active_users", "plays_wide"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_ignore_session_time_zone(spark, sf001, name):
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = job(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, duck(sf001).execute(sql).fetchall())
