@@ -11,8 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.operators import analytics as _a
+from starflow.operators import approx as _x
+from starflow.operators import audits as _q
+from starflow.operators import facts as _f
+from starflow.operators import sessions as _s
 from starflow.operators import star
+from starflow.operators import upserts as _u
+from starflow.operators.analytics import unique_events
 from starflow.operators.keys import with_surrogate_key
+from starflow.plans import incremental as I
 from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse, new_load_id
 from starflow.schemas import (ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS, STAR_TABLES,
@@ -177,8 +185,6 @@ def continue_songplay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # staging maintenance ---------------------------------------------------------
 def dedupe_event_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event staging with one row per logged event, written and read back."""
-    from starflow.operators.analytics import unique_events
-
     wh = Warehouse.fresh(spark, "dedupe")
     P.guarded_write(wh, unique_events(src.event_stg(spark, data_dir)), EVENT_STG, new_load_id())
     return wh.read(EVENT_STG)
@@ -217,11 +223,6 @@ def _lines_job(fn):
     return job
 
 
-from starflow.operators import analytics as _a  # noqa: E402
-from starflow.operators import audits as _q  # noqa: E402
-from starflow.operators import facts as _f  # noqa: E402
-from starflow.operators import sessions as _s  # noqa: E402
-from starflow.operators import upserts as _u  # noqa: E402
 
 primary_key_audit = _audit(_q.primary_key_audit)
 not_null_audit = _audit(_q.not_null_audit)
@@ -309,8 +310,6 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 # increments ------------------------------------------------------------------
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from staging, add the delivered log files, add them again (no-op)."""
-    from starflow.plans import incremental as I
-
     events, songs = _staging(spark, data_dir)
     wh = Warehouse.fresh(spark, "incr")
     P.reset_schema(wh)
@@ -322,7 +321,6 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # approximate -----------------------------------------------------------------
-from starflow.operators import approx as _x  # noqa: E402
 
 approx_artist_listeners = _events_job(_x.approx_artist_listeners)
 approx_daily_active_users = _events_job(_x.approx_daily_active_users)

@@ -73,7 +73,7 @@ def _is_single_object(body: Column, w: Column) -> Column:
         F.instr(body, f'"{first}"') > 0, _holds(_wrap(body, second), second)).otherwise(F.lit(True))
 
 
-def _single_object_check(body: Column) -> tuple[Column, Column]:
+def single_object_check(body: Column) -> tuple[Column, Column]:
     """(variant array [object, sentinel], is exactly one JSON object)."""
     w = _wrap(body, _SENTINELS[0])
     return w, _is_single_object(body, w)

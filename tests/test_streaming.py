@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -45,7 +46,6 @@ def test_songplays_stream_restart_no_loss_no_repeats(spark, sf001):
     # First run sees only the first part; the restart picks up the rest.
     S.stream_songplays(S.event_stream(spark, f"{folder}/part0"), songs, r)
     first = r.warehouse.read(SONGPLAYS).count()
-    import shutil
     for i in (1, 2):
         shutil.copytree(f"{folder}/part{i}", f"{folder}/part0/more{i}", dirs_exist_ok=False)
     stream = spark.readStream.schema(EVENT_STG.schema).option("recursiveFileLookup", "true") \
@@ -61,9 +61,10 @@ def test_songplays_stream_restart_no_loss_no_repeats(spark, sf001):
 def test_time_hourly_and_sessions_streams_equal_batch(spark, sf001):
     folder = split_events(spark, sf001)
     events = src.event_stg(spark, sf001)
-    stream = lambda: (spark.readStream.schema(EVENT_STG.schema)
-                      .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-                      .option("maxFilesPerTrigger", 1).parquet(folder))
+    def stream():
+        return (spark.readStream.schema(EVENT_STG.schema)
+                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
     r = new_run(spark, "td")
     S.stream_time(stream(), r)
     S.stream_time(stream(), r)   # rerun on the same checkpoint changes nothing
@@ -89,9 +90,10 @@ def test_log_ingest_stream_equals_tolerant_batch_load(spark, sf001):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for i, day in enumerate(["2026-12-0", "2026-12-1"]):
         lines.where(F.col("file").contains(day)).coalesce(1).write.parquet(f"{folder}/p{i}")
-    stream = lambda: (spark.readStream.schema(S.LINE_SCHEMA)
-                      .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
-                      .option("maxFilesPerTrigger", 1).parquet(folder))
+    def stream():
+        return (spark.readStream.schema(S.LINE_SCHEMA)
+                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                .option("maxFilesPerTrigger", 1).parquet(folder))
     r = new_run(spark, "li")
     S.ingest_log_lines(stream(), paths, r)
     S.ingest_log_lines(stream(), paths, r)
