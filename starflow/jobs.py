@@ -295,16 +295,26 @@ def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _u.periods_from_starts(starts)
 
 
-def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merge_variants(spark, data_dir, label, key, cols, view):
     songs = src.song_stg(spark, data_dir)
-    wh = Warehouse.fresh(spark, "artistcur")
-    return _store_version(wh, "artists_current", _u.current_artists(songs))
+    wh = Warehouse.fresh(spark, label)
+    counts = _u.variant_counts(songs, key, cols)
+    state = _store_version(wh, f"{label}_counts", _u.merge_variant_counts(None, counts, key, cols))
+    # Merging the same catalogue again changes nothing.
+    state = _store_version(wh, f"{label}_counts", _u.merge_variant_counts(state, counts, key, cols))
+    return view(state)
+
+
+def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per artist id: the variant most catalogue records carry."""
+    return _merge_variants(spark, data_dir, "artistcur", "artist_id", _u.ARTIST_VARIANT,
+                           _u.current_artists)
 
 
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    songs = src.song_stg(spark, data_dir)
-    wh = Warehouse.fresh(spark, "songcur")
-    return _store_version(wh, "songs_current", _u.current_songs(songs))
+    """One row per song id: the record most catalogue rows carry."""
+    return _merge_variants(spark, data_dir, "songcur", "song_id", _u.SONG_VARIANT,
+                           _u.current_songs)
 
 
 # increments ------------------------------------------------------------------

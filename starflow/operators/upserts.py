@@ -90,32 +90,53 @@ def merge_level_history(starts: DataFrame | None, events: DataFrame) -> DataFram
     return _period_starts(rows)
 
 
-def majority_variant(df: DataFrame, key: str, variant_cols: list[str]) -> DataFrame:
+ARTIST_VARIANT = ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]
+SONG_VARIANT = ["title", "artist_id", "year", "duration"]
+
+
+def variant_counts(df: DataFrame, key: str, variant_cols: list[str]) -> DataFrame:
+    """Rows per (key, variant), NULLs equal; partial aggregation first."""
+    return df.groupBy(key, *variant_cols).agg(F.count(F.lit(1)).alias("n"))
+
+
+def merge_variant_counts(state: DataFrame | None, counts: DataFrame, key: str,
+                         variant_cols: list[str]) -> DataFrame:
+    """Merge catalogue counts into the kept counts, keeping the larger count.
+
+    The catalogue arrives as snapshots, so merging the same snapshot again,
+    or part of it, must change nothing: each variant keeps the largest
+    count any merge has seen for it.
+    """
+    if state is None:
+        return counts
+    both = state.select(key, *variant_cols, "n").unionByName(counts)
+    return both.groupBy(key, *variant_cols).agg(F.max("n").alias("n"))
+
+
+def majority_variant(counts: DataFrame, key: str, variant_cols: list[str]) -> DataFrame:
     """Per key, the variant on most rows; ties go to the smallest variant.
 
-    Rows are counted per (key, variant) with partial aggregation first, so
-    the window that picks the winner sees one row per distinct variant of a
-    key, never the key's raw rows. Order: count descending, then the
-    variant ascending in binary order with NULLs after every value.
+    Works on (key, variant, n) counts, so the window that picks the winner
+    sees one row per distinct variant of a key, never the key's raw rows.
+    Order: count descending, then the variant ascending in binary order
+    with NULLs after every value.
     """
-    counts = df.groupBy(key, *variant_cols).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(key).orderBy(
         F.col("n").desc(), *[F.col(c).asc_nulls_last() for c in variant_cols])
     best = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return best.select(key, *variant_cols)
 
 
-def current_artists(songs: DataFrame) -> DataFrame:
-    cols = ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]
-    best = majority_variant(songs, "artist_id", cols)
+def current_artists(counts: DataFrame) -> DataFrame:
+    best = majority_variant(counts, "artist_id", ARTIST_VARIANT)
     return best.select(F.col("artist_id").alias("artistId"), F.col("artist_name").alias("name"),
                        F.col("artist_location").alias("location"),
                        F.col("artist_latitude").alias("latitude"),
                        F.col("artist_longitude").alias("longitude"))
 
 
-def current_songs(songs: DataFrame) -> DataFrame:
-    best = majority_variant(songs, "song_id", ["title", "artist_id", "year", "duration"])
+def current_songs(counts: DataFrame) -> DataFrame:
+    best = majority_variant(counts, "song_id", SONG_VARIANT)
     return best.select(F.col("song_id").alias("songId"), "title",
                        F.col("artist_id").alias("artistId"), "year", "duration")
 

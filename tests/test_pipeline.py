@@ -143,3 +143,17 @@ def test_page_filter_and_columns_reach_the_scan(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)" in plan
     assert "ReadSchema: struct<artist:string,level:string,location:string,page:string" in plan
+
+
+def test_variant_merge_is_idempotent_for_subsets(spark, sf001):
+    from starflow.operators import upserts as U
+    from starflow.sources import tables as src
+
+    songs = src.song_stg(spark, sf001)
+    key, cols = "artist_id", U.ARTIST_VARIANT
+    full = U.variant_counts(songs, key, cols)
+    state = U.merge_variant_counts(None, full, key, cols)
+    once = sorted(tuple(r) for r in U.current_artists(state).collect())
+    half = U.variant_counts(songs.sample(fraction=0.5, seed=3), key, cols)
+    again = U.merge_variant_counts(U.merge_variant_counts(state, full, key, cols), half, key, cols)
+    assert sorted(tuple(r) for r in U.current_artists(again).collect()) == once
