@@ -64,6 +64,4 @@ def duplicate_keys(df: DataFrame, key: str, table: str, as_text: Column | None =
     text = as_text if as_text is not None else F.col(key).cast("string")
     return (df.groupBy(F.col(key)).agg(F.count(F.lit(1)).alias("row_count"))
             .where(F.col("row_count") > 1)
-            .select(F.lit(table).alias("table_name"),
-                    (text if as_text is None else as_text).alias("key_value"),
-                    "row_count"))
+            .select(F.lit(table).alias("table_name"), text.alias("key_value"), "row_count"))
