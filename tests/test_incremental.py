@@ -33,3 +33,36 @@ def test_increment_then_rerun(spark, tiny):
     assert wh.read(SONG_STG).count() == songs.count()
     keys = wh.read(SONGPLAYS).select("songplayId")
     assert keys.distinct().count() == keys.count()
+
+
+def test_increment_stopped_midway_then_rerun(spark, tiny, monkeypatch):
+    events, songs = src.event_stg(spark, tiny), src.song_stg(spark, tiny)
+    lines, manifest = src.log_lines(spark, tiny), src.log_jsonpaths(spark, tiny)
+
+    def build():
+        wh = Warehouse.fresh(spark, "inc")
+        P.reset_schema(wh)
+        P.run_from_staging_frames(wh, events, songs)
+        return wh
+
+    clean = build()
+    I.add_log_files(clean, lines, manifest)
+    expect = {r[0]: r[1] for r in I.star_sizes(clean).collect()}
+
+    wh = build()
+    real = P.guarded_write
+
+    def stop_at_time(w, df, spec, load_id):
+        if spec is TIME:
+            raise KeyboardInterrupt("stopped")   # the job dies before the time table
+        return real(w, df, spec, load_id)
+
+    monkeypatch.setattr(P, "guarded_write", stop_at_time)
+    try:
+        I.add_log_files(wh, lines, manifest)
+    except KeyboardInterrupt:
+        pass
+    monkeypatch.setattr(P, "guarded_write", real)
+    assert I.add_log_files(wh, lines, manifest) is not None
+    assert {r[0]: r[1] for r in I.star_sizes(wh).collect()} == expect
+    assert wh.read(EVENT_STG).count() == clean.read(EVENT_STG).count()

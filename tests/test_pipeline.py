@@ -157,3 +157,16 @@ def test_variant_merge_is_idempotent_for_subsets(spark, sf001):
     half = U.variant_counts(songs.sample(fraction=0.5, seed=3), key, cols)
     again = U.merge_variant_counts(U.merge_variant_counts(state, full, key, cols), half, key, cols)
     assert sorted(tuple(r) for r in U.current_artists(again).collect()) == once
+
+
+def test_replicated_falls_back_above_the_size_limit(spark):
+    wh = Warehouse.fresh(spark, "t")
+    P.reset_schema(wh)
+    run(spark, wh)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = wh.read(SONGPLAYS).join(wh.replicated(ARTISTS, max_bytes=1), "artistId")
+        plan = small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
