@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starflow.operators import star
 from starflow.operators.keys import with_surrogate_key
 from starflow.plans import pipeline as P
-from starflow.plans.warehouse import Warehouse
+from starflow.plans.warehouse import Warehouse, overwrite_partitions
 from starflow.schemas import EVENT_STG, SONG_STG, SONGPLAYS, STAR_TABLES, TIME, USERS
 from starflow.sources import eventlog
 
@@ -51,8 +51,7 @@ def add_log_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame) -> str |
     for spec, build in ((USERS, star.users), (TIME, star.time)):
         have = wh.read_with_load(spec).where(F.col("load_id") != load_id).drop("load_id")
         P.guarded_write(wh, build(new_events).subtract(have), spec, load_id)
-    (files.withColumn("load_id", F.lit(load_id)).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(wh.name(PROCESSED), True))
+    overwrite_partitions(files.withColumn("load_id", F.lit(load_id)), wh.name(PROCESSED))
     return load_id
 
 

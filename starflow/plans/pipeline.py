@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starflow.operators import star
 from starflow.operators.keys import NULL_GUARD_MARK, ConstraintError, with_surrogate_key
-from starflow.plans.warehouse import REPORT_SCHEMA, Warehouse, new_load_id
+from starflow.plans.warehouse import REPORT_SCHEMA, Warehouse, new_load_id, overwrite_partitions
 from starflow.schemas import (ALL_TABLES, ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS,
                               STAR_TABLES, TIME, USERS, TableSpec)
 from starflow.sources import catalogue, eventlog
@@ -130,8 +130,7 @@ def write_quarantine(wh: Warehouse, bad: DataFrame, table: str, load_id: str) ->
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in bad.schema.fields)
     wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}, load_id string) "
                  "USING parquet PARTITIONED BY (load_id)")
-    (bad.withColumn("load_id", F.lit(load_id)).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+    overwrite_partitions(bad.withColumn("load_id", F.lit(load_id)), name)
     rows = wh.spark.table(name).where(F.col("load_id") == load_id).count()
     wh.commit(load_id, table, rows)
     return rows

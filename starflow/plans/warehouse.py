@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,32 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+@contextmanager
+def dynamic_overwrite(spark: SparkSession):
+    """Run writes with dynamic partition overwrite, then restore the setting.
+
+    Only the partitions present in the written rows are replaced. Set on the
+    session (not only as a write option) because the check that refuses to
+    overwrite a table the query also reads consults the session setting.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Insert ``df`` (in table column order) replacing only its partitions."""
+    with dynamic_overwrite(df.sparkSession):
+        (df.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+
+
 class Warehouse:
     """A database of spec-defined tables at ``location``."""
 
@@ -151,9 +178,7 @@ class Warehouse:
             keys = ([lay.partition_by] if lay.partition_by else []) + [lay.sort_by]
             out = out.sortWithinPartitions(*keys)
         table_cols = self.spark.table(self.name(spec)).columns
-        (out.select(*table_cols).write
-         .option("partitionOverwriteMode", "dynamic")
-         .insertInto(self.name(spec), overwrite=True))
+        overwrite_partitions(out.select(*table_cols), self.name(spec))
 
     def count(self, spec: TableSpec, load_id: str | None = None) -> int:
         return self.read(spec, load_id).count()
@@ -171,8 +196,8 @@ class Warehouse:
                        f"USING parquet PARTITIONED BY ({LOAD_COLUMN})")
         version = f"v{time.time_ns():020d}-{new_load_id()[:6]}"
         table_cols = self.spark.table(self.name(name)).columns
-        (df.withColumn(LOAD_COLUMN, F.lit(version)).select(*table_cols).write
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name(name), overwrite=True))
+        overwrite_partitions(df.withColumn(LOAD_COLUMN, F.lit(version)).select(*table_cols),
+                             self.name(name))
         rows = self.spark.table(self.name(name)).where(F.col(LOAD_COLUMN) == version).count()
         self.commit(version, name, rows)
         return version

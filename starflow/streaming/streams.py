@@ -24,7 +24,7 @@ from starflow.functions.timeparts import calendar_fields, start_time, utc_hour_s
 from starflow.operators import star
 from starflow.operators.keys import with_surrogate_key
 from starflow.plans import pipeline as P
-from starflow.plans.warehouse import Warehouse
+from starflow.plans.warehouse import Warehouse, overwrite_partitions
 from starflow.schemas import EVENT_STG, SONGPLAYS, TIME, TableSpec
 from starflow.sources import eventlog
 from starflow.sources.raw import split_lines
@@ -189,15 +189,15 @@ def stream_hourly_plays(events: DataFrame, run_: StreamRun,
                  "USING parquet PARTITIONED BY (day)")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("load_id", F.lit(run_.load_id(batch_id))).write
-         .option("partitionOverwriteMode", "dynamic").insertInto(wh.name("unique_plays"), True))
+        overwrite_partitions(df.withColumn("load_id", F.lit(run_.load_id(batch_id))),
+                             wh.name("unique_plays"))
         days = df.select(F.to_date("window_start").alias("day")).distinct()
         seen = spark.table(wh.name("unique_plays")).withColumn("day", F.to_date("window_start"))
         touched = seen.join(days, "day", "left_semi")
         hourly = touched.groupBy("window_start", "day").agg(
             F.count(F.lit(1)).alias("plays"), F.countDistinct("userId").alias("listeners"))
-        (hourly.select("window_start", "plays", "listeners", "day").write
-         .option("partitionOverwriteMode", "dynamic").insertInto(wh.name(HOURLY), True))
+        overwrite_partitions(hourly.select("window_start", "plays", "listeners", "day"),
+                             wh.name(HOURLY))
 
     return run(plays.writeStream.foreachBatch(batch), run_, available_now)
 
@@ -254,7 +254,7 @@ def stream_hourly_plays_watermark(lines: DataFrame, manifest_paths: list[str], r
     def batch(df: DataFrame, batch_id: int) -> None:
         out = df.select(utc_hour_start(F.unix_millis(F.col("w.start"))).alias("window_start"),
                         "plays", "listeners_est", F.lit(run_.load_id(batch_id)).alias("load_id"))
-        out.write.option("partitionOverwriteMode", "dynamic").insertInto(name, True)
+        overwrite_partitions(out, name)
 
     return run(hourly.writeStream.outputMode("append").foreachBatch(batch), run_, available_now)
 
