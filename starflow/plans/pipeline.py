@@ -41,17 +41,14 @@ def _translate(err: Exception) -> Exception:
 def guarded_write(wh: Warehouse, df: DataFrame, spec: TableSpec, load_id: str) -> int:
     """Write one table for a load and commit it; returns the rows written."""
     try:
-        wh.write(df, spec, load_id)
+        stats = wh.write(df, spec, load_id)
     except Exception as err:  # the job failed inside Spark; say why in our terms
         new = _translate(err)
         if new is err:
             raise
         raise new from None
-    stats = wh.read(spec, load_id).agg(
-        F.count(F.lit(1)).alias("n"),
-        *([F.max(spec.key[0]).alias("k")] if spec is SONGPLAYS else [])).first()
-    wh.commit(load_id, spec.name, stats["n"], stats["k"] if spec is SONGPLAYS else None)
-    return stats["n"]
+    wh.commit(load_id, spec.name, stats["rows"], stats.get("max_key"))
+    return stats["rows"]
 
 
 # schema ----------------------------------------------------------------------

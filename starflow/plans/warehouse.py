@@ -19,7 +19,7 @@ import time
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -155,11 +155,13 @@ class Warehouse:
 
     # writes ----------------------------------------------------------------
     def write(self, df: DataFrame, spec: TableSpec, load_id: str,
-              guard: bool = True) -> None:
+              guard: bool = True) -> dict:
         """Write ``df`` as load ``load_id`` of the table, replacing that load.
 
         The not-null guard for required columns runs inside the job; a
-        violation aborts it and the table keeps what it had.
+        violation aborts it and the table keeps what it had. Returns the
+        rows written (and the largest key for a keyed fact), observed while
+        writing, so no second pass reads the data back.
         """
         if not self.exists(spec):
             self.create(spec)
@@ -178,7 +180,12 @@ class Warehouse:
             keys = ([lay.partition_by] if lay.partition_by else []) + [lay.sort_by]
             out = out.sortWithinPartitions(*keys)
         table_cols = self.spark.table(self.name(spec)).columns
-        overwrite_partitions(out.select(*table_cols), self.name(spec))
+        seen = Observation(f"write_{spec.name}_{new_load_id()[:8]}")
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if spec.key and spec.key[0] == "songplayId":
+            metrics.append(F.max(spec.key[0]).alias("max_key"))
+        overwrite_partitions(out.select(*table_cols).observe(seen, *metrics), self.name(spec))
+        return seen.get
 
     def count(self, spec: TableSpec, load_id: str | None = None) -> int:
         return self.read(spec, load_id).count()
