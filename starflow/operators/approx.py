@@ -4,13 +4,13 @@
   across tasks, with a 1% relative standard error;
 - quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
 - heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters, and summaries merge by adding counters and subtracting the
-  (k+1)-th largest. Every estimate undercounts by at most N / (k + 1).
+  counters, and summaries merge by adding counters. Every estimate
+  undercounts by at most N / (k + 1).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,25 +46,23 @@ def approx_session_length_quantiles(events: DataFrame, accuracy: int = 10_000) -
 def approx_top_songs(events: DataFrame, share: float = 0.001, k: int = 4000) -> DataFrame:
     """Songs with at least ``share`` of all plays, from Misra-Gries summaries.
 
-    Each task summarises its plays in k counters; the summaries are summed
-    per song and cut once more by the (k+1)-th largest sum. Every estimate
-    is at most N / (k + 1) below the true count (k = 4000: 0.025% of N),
-    so a song above 0.2% of N is always reported and one below 0.05% never.
-    The final merge sees at most k rows per task, whatever the data size.
+    Each task summarises its plays in at most k counters, each at most
+    n_task / (k + 1) below the true count; summing a song's counters over
+    tasks is then at most N / (k + 1) below its true count (k = 4000: 0.025%
+    of N). So a song above 0.2% of N is always reported and none below
+    0.05%. The summaries (k rows per task) are checkpointed once, so the
+    total N and the sums come from the same pass over the plays.
     """
+    from starflow.session import ensure_checkpoint_dir
+
     plays = unique_plays(events, "song", "artist").select("song", "artist")
-    summaries = plays.mapInPandas(misra_gries_partitions(k), misra_gries_schema())
-    sums = summaries.groupBy("song", "artist", "is_total").agg(F.sum("count").alias("count"))
-    everything = Window.partitionBy()
-    order = Window.orderBy(F.col("is_total").asc(), F.col("count").desc(), "song", "artist")
-    ranked = (sums.withColumn("n", F.sum(F.when(F.col("is_total"), F.col("count"))).over(everything))
-              .withColumn("r", F.row_number().over(order)))
-    ranked = ranked.withColumn("cut", F.max(F.when(
-        ~F.col("is_total") & (F.col("r") == k + 1), F.col("count"))).over(everything))
-    est = F.col("count") - F.coalesce(F.col("cut"), F.lit(0))
-    return (ranked.where(~F.col("is_total") & (F.col("r") <= k))
-            .where(est >= F.col("n") * F.lit(share))
-            .select("song", "artist", est.cast("bigint").alias("plays_est")))
+    ensure_checkpoint_dir(events.sparkSession)
+    summaries = plays.mapInPandas(misra_gries_partitions(k), misra_gries_schema()).checkpoint()
+    n = summaries.where(F.col("is_total")).agg(F.sum("count")).first()[0] or 0
+    sums = (summaries.where(~F.col("is_total")).groupBy("song", "artist")
+            .agg(F.sum("count").alias("plays_est")))
+    return sums.where(F.col("plays_est") >= F.lit(n * share)).select(
+        "song", "artist", F.col("plays_est").cast("bigint"))
 
 
 def misra_gries_schema() -> T.StructType:
