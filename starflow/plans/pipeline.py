@@ -148,12 +148,15 @@ def next_key(wh: Warehouse, load_id: str) -> int:
     if not wh.exists(SONGPLAYS):
         return 1
     logged = (wh.commits().where((F.col("table_name") == SONGPLAYS.name)
-                                 & (F.col("load_id") != load_id)))
-    top_logged = logged.agg(F.max("max_key")).first()[0]
-    unlogged = (wh.read_with_load(SONGPLAYS).where(F.col("load_id") != load_id)
-                .join(logged.select("load_id").distinct(), "load_id", "left_anti"))
-    top_unlogged = unlogged.agg(F.max("songplayId")).first()[0]
-    return max(int(top_logged or 0), int(top_unlogged or 0)) + 1
+                                 & (F.col("load_id") != load_id))
+              .groupBy().agg(F.max("max_key").alias("k"),
+                             F.collect_set("load_id").alias("ids")).first())
+    top = int(logged["k"] or 0)
+    unlogged = sorted(wh.load_ids(SONGPLAYS) - set(logged["ids"] or []) - {load_id})
+    if unlogged:
+        part = wh.read_with_load(SONGPLAYS).where(F.col("load_id").isin(*unlogged))
+        top = max(top, int(part.agg(F.max("songplayId")).first()[0] or 0))
+    return top + 1
 
 
 def build_table(wh: Warehouse, spec: TableSpec, events: DataFrame, songs: DataFrame,

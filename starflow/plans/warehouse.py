@@ -130,6 +130,17 @@ class Warehouse:
     def read_with_load(self, spec: TableSpec) -> DataFrame:
         return self.spark.table(self.name(spec)).select(*spec.columns, LOAD_COLUMN)
 
+    def load_ids(self, spec: TableSpec) -> set[str]:
+        """Loads present in the table, from partition metadata (no data read)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(spec)}").collect()
+        out = set()
+        for r in rows:
+            for part in r[0].split("/"):
+                k, _, v = part.partition("=")
+                if k == LOAD_COLUMN:
+                    out.add(v)
+        return out
+
     def stored_bytes(self, spec: TableSpec) -> int | None:
         """Total file size from a metadata-only ANALYZE (no data is read)."""
         self.spark.sql(f"ANALYZE TABLE {self.name(spec)} COMPUTE STATISTICS NOSCAN")
