@@ -15,6 +15,7 @@ from starflow.operators import analytics as _a
 from starflow.operators import approx as _x
 from starflow.operators import audits as _q
 from starflow.operators import facts as _f
+from starflow.operators import models as _m
 from starflow.operators import sessions as _s
 from starflow.operators import star
 from starflow.operators import upserts as _u
@@ -336,3 +337,9 @@ approx_artist_listeners = _events_job(_x.approx_artist_listeners)
 approx_daily_active_users = _events_job(_x.approx_daily_active_users)
 approx_session_length_quantiles = _events_job(_x.approx_session_length_quantiles)
 approx_top_songs = _events_job(_x.approx_top_songs)
+
+
+# models ----------------------------------------------------------------------
+user_segments = _events_job(_m.user_segments)
+churn_prediction = _events_job(_m.churn_scores)
+upgrade_propensity = _events_job(_m.upgrade_scores)
