@@ -8,7 +8,7 @@ labels: what each user did in the following calendar month.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starflow.functions.timeparts import month_start, utc_date, utc_hour
 from starflow.operators.analytics import unique_events
+from starflow.session import new_location
 
 SEGMENT_FEATURES = ["plays", "sessions", "active_days", "paid_share", "thumbs_up_rate",
                     "thumbs_down_rate", "night_share", "morning_share", "afternoon_share",
@@ -56,8 +57,7 @@ def user_segments(events: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30)])
-    model = pipe.fit(feats)
-    return model.transform(feats).select(
+    return _fit_stored(pipe, feats).transform(feats).select(
         "userId", F.col("segment").cast("int"), F.col("plays").cast("bigint"),
         "paid_share", "night_share", "plays_per_session")
 
@@ -98,6 +98,18 @@ def _labelled(months: DataFrame, event: str) -> DataFrame:
         "label", F.coalesce("label", F.lit(0)).cast("double"))
 
 
+def _fit_stored(pipe: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit, store the model below the scratch root, and load it back.
+
+    Scoring uses the stored model: it is the artifact a later run would
+    load, and unlike the freshly fitted one it carries no training summary
+    (which holds the session and cannot be shipped to tasks).
+    """
+    path = new_location(train.sparkSession, "model")
+    pipe.fit(train).write().save(path)
+    return PipelineModel.load(path)
+
+
 def _score(events: DataFrame, event: str, population, out_col: str) -> DataFrame:
     """Train on months whose next month is in the log; score the last month."""
     months = monthly_features(events)
@@ -109,8 +121,7 @@ def _score(events: DataFrame, event: str, population, out_col: str) -> DataFrame
         VectorAssembler(inputCols=MONTH_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
-    model = pipe.fit(train)
-    scored = model.transform(score)
+    scored = _fit_stored(pipe, train).transform(score)
     return scored.select("userId", "month",
                          vector_to_array("probability")[1].alias(out_col))
 
@@ -151,5 +162,5 @@ def holdout_auc(events: DataFrame, event: str = "cancelled") -> float:
         VectorAssembler(inputCols=MONTH_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)])
-    scored = pipe.fit(train).transform(test)
+    scored = _fit_stored(pipe, train).transform(test)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(scored)

@@ -65,3 +65,14 @@ def test_churn_and_upgrade_scores_rank_held_out_month(spark):
     assert M.holdout_auc(events, "upgraded") > 0.8
     scores = M.churn_scores(events).collect()
     assert scores and all(0.0 <= r["churn_probability"] <= 1.0 for r in scores)
+
+
+def test_scores_after_an_observed_write_in_the_same_session(spark):
+    from starflow.plans import pipeline as P
+    from starflow.plans.warehouse import Warehouse
+
+    events = made_up_log(spark, n_users=60)
+    wh = Warehouse.fresh(spark, "t")
+    P.stage_events(wh, events, "one")   # a write that observes its row count
+    assert M.churn_scores(events).count() > 0
+    assert M.user_segments(events, k=3).count() == 60
