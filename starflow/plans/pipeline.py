@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from starflow.operators import star
 from starflow.operators.keys import NULL_GUARD_MARK, ConstraintError, with_surrogate_key
-from starflow.plans.warehouse import REPORT_SCHEMA, Warehouse, new_load_id, overwrite_partitions
+from starflow.plans.warehouse import Warehouse, new_load_id, overwrite_partitions
 from starflow.schemas import (ALL_TABLES, ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS,
                               STAR_TABLES, TIME, USERS, TableSpec)
 from starflow.sources import catalogue, eventlog
+from starflow.session import ensure_checkpoint_dir
 from starflow.sources.eventlog import BAD_LINE_MARK, LoadError
 
 STAGING_NAMES = {EVENT_STG.name: "event_staging", SONG_STG.name: "song_staging"}
@@ -97,8 +98,6 @@ def load_event_log_tolerant(wh: Warehouse, lines: DataFrame, manifest: DataFrame
     The parsed lines are checkpointed once, so good and bad rows come from
     the same single parse.
     """
-    from starflow.session import ensure_checkpoint_dir
-
     load_id = load_id or new_load_id()
     paths = eventlog.manifest_paths(manifest)
     ensure_checkpoint_dir(wh.spark)
@@ -111,8 +110,6 @@ def load_event_log_tolerant(wh: Warehouse, lines: DataFrame, manifest: DataFrame
 def load_song_files_tolerant(wh: Warehouse, files: DataFrame,
                              load_id: str | None = None) -> tuple[int, int]:
     """Stage the records of good files and quarantine bad files."""
-    from starflow.session import ensure_checkpoint_dir
-
     load_id = load_id or new_load_id()
     ensure_checkpoint_dir(wh.spark)
     parsed = catalogue.parse_song_files(files).checkpoint()
@@ -267,8 +264,3 @@ def refresh(wh: Warehouse, events: DataFrame, songs: DataFrame) -> DataFrame:
     reset_schema(wh)
     run_from_staging_frames(wh, events, songs)
     return table_sizes(wh)
-
-
-def empty_report(spark) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-

@@ -21,7 +21,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starflow.operators.keys import require_not_null
 from starflow.schemas import ALL_TABLES, TableSpec
@@ -258,7 +257,3 @@ class Warehouse:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
-
-
-REPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
-                              T.StructField("row_count", T.LongType())])
