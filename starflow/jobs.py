@@ -16,6 +16,7 @@ from starflow.operators import approx as _x
 from starflow.operators import audits as _q
 from starflow.operators import facts as _f
 from starflow.operators import models as _m
+from starflow.operators import recommend as _r
 from starflow.operators import sessions as _s
 from starflow.operators import star
 from starflow.operators import upserts as _u
@@ -343,3 +344,8 @@ approx_top_songs = _events_job(_x.approx_top_songs)
 user_segments = _events_job(_m.user_segments)
 churn_prediction = _events_job(_m.churn_scores)
 upgrade_propensity = _events_job(_m.upgrade_scores)
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unplayed catalogue songs per user from implicit play counts."""
+    return _r.recommend(*_staging(spark, data_dir))
