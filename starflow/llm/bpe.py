@@ -51,26 +51,32 @@ class Encoder:
         if max(ranks.values()) >= 1 << SHIFT:
             raise ValueError("token ids must be below 2**20")
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.bytes = [ranks[bytes([b])] for b in range(256)]
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         self.pairs = {ranks[t[:i]] << SHIFT | ranks[t[i:]]: rank for t, rank in ranks.items()
                       for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks}
+        self.byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)])
         self.ranks = ranks
         self.split = regex.compile(WORD_PATTERN).findall
         self.words, self.pieces = {}, {}
 
     def merge(self, words: list[bytes]) -> list[list[int]]:
         """The token ids of each word, by replaying all merges in rank order."""
-        single, pair_rank = self.bytes, self.pairs.get
-        ids: list[int] = [-1]
-        for word in words:
-            ids += [single[b] for b in word]
-            ids.append(-1)
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        places = defaultdict(list)
-        for i in range(len(ids) - 1):
-            rank = pair_rank(ids[i] << SHIFT | ids[i + 1])
-            if rank is not None:
-                places[rank].append(i)
+        pair_rank = self.pairs.get
+        if not words:
+            return []
+        data = np.frombuffer(b"".join(words), dtype=np.uint8)
+        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        # One -1 stands before, between and after the words.
+        at = np.arange(len(data)) + owner + 1
+        row = np.full(len(data) + len(words) + 1, -1, dtype=np.int64)
+        row[at] = self.bytes[data]
+        first = np.full(len(row), -1, dtype=np.int64)
+        inner = np.flatnonzero(owner[1:] == owner[:-1])
+        first[at[inner]] = self.byte_pairs[data[inner], data[inner + 1]]
+        order = np.argsort(first, kind="stable")[np.count_nonzero(first < 0):]
+        ranks, starts = np.unique(first[order], return_index=True)
+        places = defaultdict(list, zip(ranks.tolist(), (p.tolist() for p in np.split(order, starts[1:])), strict=False))
+        ids, after, before = row.tolist(), list(range(1, len(row) + 1)), list(range(-1, len(row) - 1))
         queue = list(places)
         heapq.heapify(queue)
         while queue:
@@ -107,7 +113,7 @@ class Encoder:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.words) > CACHED_WORDS:
             self.words = {}
-        split = {piece: self.split(piece) for piece in pieces}
+        split = {piece: [piece] if piece.removeprefix(" ").isalpha() else self.split(piece) for piece in pieces}
         new = list({w for words in split.values() for w in words if w not in self.words})
         encoded = [w.encode("utf-8", "replace") for w in new]
         whole = [self.ranks.get(w) for w in encoded]
