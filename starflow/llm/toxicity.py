@@ -22,6 +22,7 @@ both classes every score is 0. Repeated and extra columns do not matter.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,6 +62,12 @@ def _predicted(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, ends, owner[ends]
 
 
+def _joined(grams: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of grams of ORDER letters, and the position of each one's last letter."""
+    codes = np.frombuffer("".join(grams).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    return codes, np.arange(len(grams)) * ORDER + ORDER - 1
+
+
 @dataclass
 class Table:
     """Values by gram hash; grams that are not listed have the value 0."""
@@ -86,9 +93,10 @@ def _sums(keys: np.ndarray, weights: np.ndarray) -> Table:
 class ClassModels:
     """Two letter models with class-specific longest contexts and a shared backoff."""
 
-    def __init__(self, words: list[str], counts: np.ndarray):
-        """``counts``: a row per word, its occurrences in ordinary and toxic texts."""
-        codes, ends, owner = _predicted(words)
+    def __init__(self, grams: list[str], counts: np.ndarray):
+        """``counts``: a row per gram of ORDER letters, its occurrences in ordinary and toxic texts."""
+        codes, ends = _joined(grams)
+        owner = np.arange(len(grams))
         full, context = _grams(codes, ends, ORDER), _grams(codes, ends - 1, ORDER - 1)
         self.full = [_sums(full, counts[owner, k]) for k in (0, 1)]
         self.context = [_sums(context, counts[owner, k]) for k in (0, 1)]
@@ -132,10 +140,9 @@ class ClassModels:
         return tables[0], tables[1]
 
 
-def fit(words: list[str], counts: np.ndarray) -> tuple[Table, Table]:
+def fit(grams: list[str], counts: np.ndarray) -> tuple[Table, Table]:
     """What scoring needs of the two models: the backoff of an unseen letter is shared, so it cancels."""
-    codes, ends, _ = _predicted(words)
-    return ClassModels(words, counts).ratios(codes, ends)
+    return ClassModels(grams, counts).ratios(*_joined(grams))
 
 
 def evidence(model: tuple[Table, Table], words: list[str]) -> np.ndarray:
@@ -184,14 +191,18 @@ def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: floa
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
-def _word_counts(batches):
-    """Per batch, how often each word occurs in ordinary and in toxic texts."""
+def _gram_counts(batches):
+    """Per batch, how often each gram of ORDER letters occurs in ordinary and in toxic texts."""
     for batch in batches:
-        counts = {}
+        words = Counter()
         for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-            for word in WORDS.findall((text or "").lower()):
-                counts.setdefault(word, [0, 0])[int(toxic)] += 1
-        yield pd.DataFrame([(w, *n) for w, n in counts.items()], columns=["word", "ordinary", "toxic"])
+            words.update((w, int(toxic)) for w in WORDS.findall((text or "").lower()))
+        grams: dict[str, list[int]] = {}
+        for (word, toxic), n in words.items():
+            padded = START * (ORDER - 1) + word + END
+            for i in range(len(word) + 1):
+                grams.setdefault(padded[i:i + ORDER], [0, 0])[toxic] += n
+        yield pd.DataFrame([(g, *n) for g, n in grams.items()], columns=["gram", "ordinary", "toxic"])
 
 
 def _strongest(model):
@@ -205,25 +216,28 @@ def _strongest(model):
     return F.pandas_udf(score, "double")
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, max_docs: int = 4000) -> DataFrame:
-    """Add ``score`` to every row of ``docs``, learned from ``labelled`` (text, toxic 0 or 1).
+def score_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 4000) -> DataFrame:
+    """Add ``score`` to every row of ``docs`` (doc_id, text), learned from ``labels`` (doc_id, toxic 0 or 1).
 
     A quarter of the training documents fits the logistic curve, the others the models.
+    Only ids are compared to draw the sample; its texts are then picked out by a broadcast of at most 2 * max_docs ids.
     """
     spark = docs.sparkSession
-    known = labelled.where(F.col("toxic").isin(0, 1)).select("text", F.col("toxic").cast("int").alias("toxic"))
+    known = stored(labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+                   .join(docs.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "labelled")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return docs.withColumn("score", F.lit(0.0))
-    draw = F.xxhash64("text")
-    drawn = [known.where(F.col("toxic") == k).orderBy(draw, "text").limit(max_docs) for k in (0, 1)]
-    sample = stored(drawn[0].unionByName(drawn[1]).withColumn("curve", F.pmod(draw, F.lit(4)) == 0), "toxicity-sample")
-    counts = (sample.where(~F.col("curve")).mapInPandas(_word_counts, "word string, ordinary long, toxic long")
-              .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas())
+    draw = F.xxhash64("doc_id")
+    drawn = [known.where(F.col("toxic") == k).orderBy(draw, "doc_id").limit(max_docs) for k in (0, 1)]
+    ids = drawn[0].unionByName(drawn[1]).withColumn("curve", F.pmod(draw, F.lit(4)) == 0)
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"), "toxicity-sample")
+    counts = (sample.where(~F.col("curve")).mapInPandas(_gram_counts, "gram string, ordinary long, toxic long")
+              .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")).toPandas())
     if counts.empty:
         return docs.withColumn("score", F.lit(0.0))
     strongest = _strongest(spark.sparkContext.broadcast(
-        fit(counts["word"].tolist(), counts[["ordinary", "toxic"]].to_numpy(dtype=float))))
+        fit(counts["gram"].tolist(), counts[["ordinary", "toxic"]].to_numpy(dtype=float))))
     seen = sample.where("curve").select("toxic", strongest("text").alias("x")).where("x > double('-infinity')").toPandas()
     weight = seen["toxic"].map({k: n / min(n, max_docs) for k, n in sizes.items()})
     middle, slope = logistic_curve(seen["x"].to_numpy(), seen["toxic"].to_numpy(), weight.to_numpy(dtype=float))
@@ -238,12 +252,11 @@ def toxicity_report(spark, tables: str, cutoff: float = 0.3) -> DataFrame:
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").select("doc_id", "toxic")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
-    scored = score_toxicity(docs, docs.join(labels.where(~held_out), "doc_id"))
+    scored = score_toxicity(docs, labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= cutoff).cast("int").alias("predicted"))
 
 
 def keep_civil(docs: DataFrame, labels: DataFrame, cutoff: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that are not judged toxic, with their columns unchanged."""
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    return score_toxicity(docs, labelled).where(F.col("score") < cutoff).select(*docs.columns)
+    return score_toxicity(docs, labels).where(F.col("score") < cutoff).select(*docs.columns)
