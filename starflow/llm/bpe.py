@@ -24,7 +24,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -152,36 +152,19 @@ class Encoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-class Codec:
-    """Spark column functions ``encode`` (text to ids) and ``decode`` (ids to bytes)."""
-
-    def __init__(self, spark: SparkSession, ranks_path: str):
-        shared, made = spark.sparkContext.broadcast(read_ranks(ranks_path)), []
-
-        def encoder() -> Encoder:
-            if not made:
-                made.append(Encoder(shared.value))
-            return made[0]
-
-        def encode(texts: pd.Series) -> pd.Series:
-            return pd.Series(encoder().encode([t or "" for t in texts]))
-
-        def decode(ids: pd.Series) -> pd.Series:
-            return pd.Series([encoder().decode(i or b"") for i in ids])
-
-        self._encode, self._decode = F.pandas_udf(encode, "binary"), F.pandas_udf(decode, "binary")
-
-    def encode(self, text: str) -> Column:
-        return self._encode(text)
-
-    def decode(self, ids: str) -> Column:
-        return self._decode(ids)
-
-
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``ids`` and, decoded from them, ``decoded``."""
-    codec = Codec(docs.sparkSession, ranks_path)
-    return docs.withColumn("ids", codec.encode("text")).withColumn("decoded", codec.decode("ids"))
+    """Add ``ids``, the packed token ids of ``text``, and ``decoded``, the bytes decoded from them."""
+    shared, made = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path)), []
+
+    def coded(texts: pd.Series) -> pd.DataFrame:
+        if not made:
+            made.append(Encoder(shared.value))
+        ids = made[0].encode([t or "" for t in texts])
+        return pd.DataFrame({"ids": ids, "decoded": [made[0].decode(i) for i in ids]})
+
+    both = F.pandas_udf(coded, "ids binary, decoded binary")
+    return (docs.withColumn("_coded", both("text")).withColumn("ids", F.col("_coded.ids"))
+            .withColumn("decoded", F.col("_coded.decoded")).drop("_coded"))
 
 
 def token_report(spark, tables: str) -> DataFrame:
