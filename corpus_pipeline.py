@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.llm import bpe, mixing, neardup, quality, toxicity
-from starflow.llm.storage import stored
+from starflow.llm.storage import packed, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents repeated or left out so that sources have their target shares, in random order."""
-    return mixing.mix(docs).drop("copy")
+    return mixing.mix(packed(docs, "doc_id", "text", "source")).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

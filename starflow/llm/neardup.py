@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from starflow.llm.components import components
 from starflow.llm.shingles import in_batches, mix, shingles
-from starflow.llm.storage import stored
+from starflow.llm.storage import packed, stored
 
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
@@ -180,8 +180,8 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     # The row to keep has the smallest id; of rows that repeat it, one stays.
     kept = stored(classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
                   .groupBy("class_id").agg(F.min("text_key").alias("_key"), F.count("*").alias("_n")), "kept")
-    rows = docs.withColumn("_key", F.md5(F.coalesce("text", F.lit("")))).join(
+    rows = packed(docs, "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("_key")).join(
         kept.select("_key", F.col("class_id").alias("_id"), "_n"), "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
     if kept.where("_n > 1").isEmpty():
-        return rows.select(*docs.columns)
-    return rows.dropDuplicates(["_key"]).select(*docs.columns)
+        return rows.select("row.*")
+    return rows.dropDuplicates(["_key"]).select("row.*")

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.storage import stored
+from starflow.llm.storage import packed, stored
 
 #: What separates words, and one character of a word, as patterns.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -195,5 +195,5 @@ def quality_report(spark, tables: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns unchanged."""
-    measured = stored(measure(docs), "quality-docs")
-    return judge(measured, learn_cutoffs(measured, labels)).where("kept").select(*docs.columns)
+    measured = stored(measure(packed(docs, "doc_id", "lang", "text")).drop("text"), "quality-docs")
+    return judge(measured, learn_cutoffs(measured, labels)).where("kept").select("row.*")

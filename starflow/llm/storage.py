@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starflow.session import new_location
 
@@ -16,3 +17,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_location(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` beside the whole row as the struct ``row``.
+
+    A filter works on the columns and gives back ``row.*``, whatever other
+    columns the rows have.
+    """
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)

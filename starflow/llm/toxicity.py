@@ -30,7 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.storage import stored
+from starflow.llm.storage import packed, stored
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -77,6 +77,8 @@ class Table:
 
     def find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each gram is listed, and its value."""
+        if not len(self.keys):
+            return np.zeros(len(grams), dtype=bool), np.zeros(len(grams), dtype=np.float32)
         at = np.minimum(np.searchsorted(self.keys, grams), len(self.keys) - 1)
         listed = self.keys[at] == grams
         return listed, np.where(listed, self.values[at], self.values.dtype.type(0))
@@ -125,7 +127,11 @@ class ClassModels:
         return p
 
     def ratios(self, codes: np.ndarray, ends: np.ndarray) -> tuple[Table, Table]:
-        """Log ratio, toxic to ordinary, of every known gram and of an unseen letter after every known context."""
+        """Log ratio, toxic to ordinary, of every known gram and of an unseen letter after every known context.
+
+        A smaller class leaves more to the backoff whatever its words, so an
+        unseen letter can speak against toxicity but never for it.
+        """
         full, context = _grams(codes, ends, ORDER), _grams(codes, ends - 1, ORDER - 1)
         shared, seen, unseen = self._backoff(codes, ends), [], []
         for k in (0, 1):
@@ -133,10 +139,11 @@ class ClassModels:
             left = np.where(total > 0, DISCOUNT * self.followers[k](context) / np.maximum(total, 1), 1.0)
             seen.append(np.maximum(self.full[k](full) - DISCOUNT, 0) / np.maximum(total, 1) + left * shared)
             unseen.append(left)
+        ratios = np.log(seen[1] / seen[0]), np.minimum(np.log(unseen[1] / unseen[0]), 0)
         tables = []
-        for keys, (ordinary, toxic) in ((full, seen), (context, unseen)):
+        for keys, ratio in zip((full, context), ratios, strict=True):
             unique, first = np.unique(keys, return_index=True)
-            tables.append(Table(unique, np.log(toxic[first] / ordinary[first]).astype(np.float32)))
+            tables.append(Table(unique, ratio[first].astype(np.float32)))
         return tables[0], tables[1]
 
 
@@ -181,6 +188,8 @@ class Scorer:
 
 def logistic_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
     """Weighted logistic regression of ``y`` on ``x`` with a light ridge; returns (intercept, slope)."""
+    if not len(x):
+        return -2.0, 2.0
     design, beta = np.column_stack([np.ones(len(x)), x]), np.array([-2.0, 2.0])
     weight = weight / weight.sum()
     for _ in range(50):
@@ -259,4 +268,4 @@ def toxicity_report(spark, tables: str, cutoff: float = 0.3) -> DataFrame:
 
 def keep_civil(docs: DataFrame, labels: DataFrame, cutoff: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that are not judged toxic, with their columns unchanged."""
-    return score_toxicity(docs, labels).where(F.col("score") < cutoff).select(*docs.columns)
+    return score_toxicity(packed(docs, "doc_id", "text"), labels).where(F.col("score") < cutoff).select("row.*")
