@@ -101,7 +101,7 @@ def plays_by_hour(events: DataFrame) -> DataFrame:
     full = _hours(events.sparkSession).join(per, "hour", "left").select(
         "hour", F.coalesce("plays", F.lit(0)).alias("plays"))
     total = F.sum("plays").over(Window.partitionBy())
-    return full.select("hour", "plays", (F.col("plays") / total).alias("share"))
+    return full.select("hour", "plays", F.try_divide("plays", total).alias("share"))
 
 
 def plays_by_weekday(events: DataFrame) -> DataFrame:

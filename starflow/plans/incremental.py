@@ -1,10 +1,9 @@
 """Incremental loads: add newly delivered log files to a built warehouse.
 
-A processed-files table records which files each increment consumed. The
-increment's load id is derived from the set of new file names, so a run
-that stopped before recording its files is redone under the same id and
-replaces, never repeats, what it had written. Recording the files is the
-last step.
+An increment first announces which files it takes under its load id, and records
+them as processed when all tables are written. A run that stopped in between is
+finished first, with exactly its own files and id, so it replaces and never
+repeats what it had written; files delivered since form a load of their own.
 """
 
 from __future__ import annotations
@@ -15,34 +14,44 @@ from pyspark.sql import functions as F
 from starflow.operators import star
 from starflow.operators.keys import with_surrogate_key
 from starflow.plans import pipeline as P
-from starflow.plans.warehouse import Warehouse, overwrite_partitions
+from starflow.plans.warehouse import Warehouse, new_load_id, overwrite_partitions
 from starflow.schemas import EVENT_STG, SONG_STG, SONGPLAYS, STAR_TABLES, TIME, USERS
 from starflow.sources import eventlog
 
-PROCESSED = "_processed_files"
+ANNOUNCED, PROCESSED = P.LOAD_RECORDS
 
 
-def _processed(wh: Warehouse) -> DataFrame:
-    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(PROCESSED)} "
+def _recorded(wh: Warehouse, table: str) -> DataFrame:
+    wh.spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.name(table)} "
                  "(file string, load_id string) USING parquet PARTITIONED BY (load_id)")
-    return wh.spark.table(wh.name(PROCESSED))
+    return wh.spark.table(wh.name(table))
 
 
 def add_log_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame) -> str | None:
     """Stage the lines of files not seen before and extend the star.
 
-    Returns the increment's load id, or None when there was nothing new.
+    Returns the last load id used, or None when there was nothing to do.
     """
     eventlog.manifest_paths(manifest)   # reject a bad manifest before reading data
-    new_lines = lines.join(_processed(wh).select("file").distinct(), "file", "left_anti")
-    files = new_lines.select("file").distinct()
-    # An order-independent digest of the new file names, from a plain aggregate.
-    digest = files.agg(F.bit_xor(F.xxhash64("file")).alias("x"), F.count(F.lit(1)).alias("n"),
-                       F.min(F.xxhash64(F.reverse("file"))).alias("m")).first()
-    if not digest["n"]:
-        return None
-    load_id = f"inc-{digest['n']}-{digest['x'] & (2**64 - 1):016x}-{digest['m'] & (2**64 - 1):016x}"
-    P.load_event_log_tolerant(wh, new_lines, manifest, load_id)
+    load_id = None
+    finished = _recorded(wh, PROCESSED).select("load_id").distinct()
+    unfinished = _recorded(wh, ANNOUNCED).select("load_id").distinct().join(finished, "load_id", "left_anti")
+    for row in unfinished.collect():    # at most the one load that stopped
+        load_id = row["load_id"]
+        _load(wh, lines, manifest, load_id)
+    files = lines.select("file").distinct().join(_recorded(wh, ANNOUNCED).select("file"), "file", "left_anti")
+    if files.isEmpty():
+        return load_id
+    load_id = new_load_id()
+    overwrite_partitions(files.withColumn("load_id", F.lit(load_id)), wh.name(ANNOUNCED))
+    _load(wh, lines, manifest, load_id)
+    return load_id
+
+
+def _load(wh: Warehouse, lines: DataFrame, manifest: DataFrame, load_id: str) -> None:
+    """Load the files announced under ``load_id`` and record them as processed."""
+    files = _recorded(wh, ANNOUNCED).where(F.col("load_id") == load_id)
+    P.load_event_log_tolerant(wh, lines.join(files.select("file"), "file", "left_semi"), manifest, load_id)
     new_events = wh.read(EVENT_STG, load_id)
     songs = wh.read(SONG_STG)
     facts = with_surrogate_key(star.songplays(new_events, songs), "songplayId",
@@ -51,8 +60,7 @@ def add_log_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame) -> str |
     for spec, build in ((USERS, star.users), (TIME, star.time)):
         have = wh.read_with_load(spec).where(F.col("load_id") != load_id).drop("load_id")
         P.guarded_write(wh, build(new_events).subtract(have), spec, load_id)
-    overwrite_partitions(files.withColumn("load_id", F.lit(load_id)), wh.name(PROCESSED))
-    return load_id
+    overwrite_partitions(files, wh.name(PROCESSED))
 
 
 def star_sizes(wh: Warehouse) -> DataFrame:

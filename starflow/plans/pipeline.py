@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starflow.operators import star
 from starflow.operators.keys import NULL_GUARD_MARK, ConstraintError, with_surrogate_key
-from starflow.plans.warehouse import Warehouse, new_load_id, overwrite_partitions
+from starflow.plans.warehouse import COMMITS, Warehouse, new_load_id, overwrite_partitions
 from starflow.schemas import (ALL_TABLES, ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS,
                               STAR_TABLES, TIME, USERS, TableSpec)
 from starflow.sources import catalogue, eventlog
@@ -28,6 +28,8 @@ from starflow.sources.eventlog import BAD_LINE_MARK, LoadError
 STAGING_NAMES = {EVENT_STG.name: "event_staging", SONG_STG.name: "song_staging"}
 EVENT_QUARANTINE = "event_quarantine"
 SONG_QUARANTINE = "song_quarantine"
+#: Files that an increment has begun to load, and files that it has loaded.
+LOAD_RECORDS = ("_announced_files", "_processed_files")
 
 
 def _translate(err: Exception) -> Exception:
@@ -54,9 +56,9 @@ def guarded_write(wh: Warehouse, df: DataFrame, spec: TableSpec, load_id: str) -
 
 # schema ----------------------------------------------------------------------
 def reset_schema(wh: Warehouse) -> None:
-    """Drop all seven tables, then create them empty."""
-    for spec in ALL_TABLES:
-        wh.drop(spec)
+    """Drop all tables and what is remembered of earlier loads, then create the seven tables empty."""
+    for table in (*ALL_TABLES, COMMITS, *LOAD_RECORDS, EVENT_QUARANTINE, SONG_QUARANTINE):
+        wh.drop(table)
     for spec in ALL_TABLES:
         wh.create(spec)
     wh._create_commits()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from starflow.operators import star
 from starflow.plans import incremental as I
 from starflow.plans import pipeline as P
@@ -66,3 +68,29 @@ def test_increment_stopped_midway_then_rerun(spark, tiny, monkeypatch):
     assert I.add_log_files(wh, lines, manifest) is not None
     assert {r[0]: r[1] for r in I.star_sizes(wh).collect()} == expect
     assert wh.read(EVENT_STG).count() == clean.read(EVENT_STG).count()
+
+
+def test_files_delivered_after_a_stop_and_reload_after_reset(spark, tiny, monkeypatch):
+    lines, manifest = src.log_lines(spark, tiny), src.log_jsonpaths(spark, tiny)
+    names = [r["file"] for r in lines.select("file").distinct().orderBy("file").collect()]
+    first = lines.where(lines["file"] != names[-1])
+    good = eventlog.good_rows(eventlog.parse_log_lines(lines, eventlog.manifest_paths(manifest))).count()
+    wh = Warehouse.fresh(spark, "inc")
+    P.reset_schema(wh)
+    P.stage_songs(wh, src.song_stg(spark, tiny), "songs")
+
+    def stop(*args):
+        raise KeyboardInterrupt("stopped")   # the job dies after staging, before the facts
+
+    with monkeypatch.context() as patched:
+        patched.setattr(I, "with_surrogate_key", stop)
+        with pytest.raises(KeyboardInterrupt):
+            I.add_log_files(wh, first, manifest)
+    I.add_log_files(wh, lines, manifest)
+    assert wh.read(EVENT_STG).count() == good
+    facts = wh.read(SONGPLAYS).count()
+    assert facts == star.songplays(wh.read(EVENT_STG), wh.read(SONG_STG)).count()
+
+    P.reset_schema(wh)
+    assert I.add_log_files(wh, lines, manifest) is not None
+    assert wh.read(EVENT_STG).count() == good
