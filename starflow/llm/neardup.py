@@ -10,7 +10,7 @@ time and stop as soon as no later one can win a slot.
 
 Equal texts are first reduced to one. Signatures are cut into bands; documents
 that share a band are candidates. Within a band's group every document is
-compared with one leader instead of with all others, so work grows with the
+compared with a leader instead of with all others, so work grows with the
 number of documents and not with its square. Rounds with other leaders follow
 for groups that still hold several classes, until a round finds no new link.
 Every link is verified on the complete shingles of both texts: probability or
@@ -36,6 +36,7 @@ from starflow.llm.storage import packed, stored
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
 THRESHOLD = 0.8
+LEADERS = 4
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -124,10 +125,37 @@ def _band_keys():
 
 
 def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts are similar; ``words`` holds (node, shingles)."""
+    """The pairs (a, b, ...) whose texts are similar; ``words`` holds (node, shingles)."""
     side = lambda name: words.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(F.pandas_udf(_similar, "boolean")("a_shingles", "b_shingles")).select("a", "b"))
+            .where(F.pandas_udf(_similar, "boolean")("a_shingles", "b_shingles")).drop("a_shingles", "b_shingles"))
+
+
+def _led_pairs(groups: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b, a_root, b_root) of members and leaders in groups that still hold several classes.
+
+    The first leader of a group is its member with the most neighbours in all
+    bands. Later turns draw LEADERS members each, at random but in proportion
+    to their neighbours.
+    """
+    if turn:
+        draw = (F.shiftrightunsigned(F.xxhash64("node", F.lit(turn)), 11) + 1) / F.lit(float(1 << 53))
+        part, order = F.pmod(F.hash("node", F.lit(turn)), F.lit(LEADERS)), -F.log(draw) / F.col("reach")
+    else:
+        part, order = F.lit(0), -F.col("reach")
+    placed = groups.join(nodes, "node").select("band", "key", "reach", F.struct("node", "root").alias("member"))
+    order = F.struct(order.alias("order"), "member").alias("first")
+    placed = placed.withColumn("node", F.col("member.node")).withColumn("root", F.col("member.root"))
+    leaders = (placed.groupBy("band", "key", part.alias("part"))
+               .agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
+               .groupBy("band", "key")
+               .agg(F.collect_list("first.member").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
+               .where("low < high").select("band", "key", "leaders"))
+    met = (placed.join(leaders, ["band", "key"]).select("member", F.explode("leaders").alias("leader"))
+           .where(F.col("member.root") != F.col("leader.root"))
+           .select(F.greatest("member", "leader").alias("x"), F.least("member", "leader").alias("y")).distinct())
+    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                      F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -136,32 +164,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     drawn = stored(docs.select("doc_id", F.md5(body).alias("node"), _band_keys()(body).alias("bands")), "signatures")
     texts = drawn.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
     places = texts.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = places.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = places.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
     groups = stored(places.join(shared, ["band", "key"]), "band-groups")
-    involved = groups.select("node").distinct()
-    words = stored(docs.select(F.md5(body).alias("node"), "text").join(involved, "node", "left_semi")
+    nodes = stored(groups.groupBy("node").agg(F.sum("n").alias("reach")).withColumn("root", F.col("node")), "nodes")
+    words = stored(docs.select(F.md5(body).alias("node"), "text").join(nodes, "node", "left_semi")
                    .groupBy("node").agg(F.first("text").alias("text"))
                    .select("node", F.pandas_udf(_packed, "binary")("text").alias("shingles")), "shingles")
-    roots = involved.select("node", F.col("node").alias("root"))
-    links, turn = None, 0
+    turn = 0
     while True:
-        # The first round has one order of leaders for all bands, so that few different pairs arise.
-        order = F.xxhash64("node", F.lit(turn), *(["band"] if turn else []))
-        placed = groups.join(roots, "node")
-        leaders = (placed.groupBy("band", "key")
-                   .agg(F.min(F.struct(order, "node", "root")).alias("leader"), F.min("root").alias("low"), F.max("root").alias("high"))
-                   .where("low < high").select("band", "key", "leader"))
-        pairs = (placed.join(leaders, ["band", "key"]).where(F.col("root") != F.col("leader.root"))
-                 .select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct())
-        found = stored(_verified(pairs, words), "verified")
-        if found.isEmpty():
-            if turn:
-                break
-        else:
-            links = found if links is None else links.unionByName(found)
-            reached = components(links)
-            roots = stored(involved.join(reached, "node", "left").select("node", F.coalesce("root", "node").alias("root")), "roots")
+        found = stored(_verified(_led_pairs(groups, nodes, turn), words), "verified")
+        if not found.isEmpty():
+            joined = components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
+            nodes = stored(nodes.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+                           .select("node", "reach", F.coalesce("new", "root").alias("root")), "nodes")
+        elif turn:
+            break
         turn += 1
+    roots = nodes.select("node", "root")
     named = texts.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.join(named.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("node", "class_id")
     return drawn.select("doc_id", F.col("node").alias("text_key")).join(
