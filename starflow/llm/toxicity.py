@@ -37,7 +37,8 @@ DISCOUNT = 0.75
 START, END = "\x02", "\x03"
 WORDS = re.compile(r"[^\W\d_]+")
 MULTIPLIERS = np.array([pow(0x9E3779B97F4A7C15, j + 1, 1 << 64) for j in range(ORDER)], dtype=np.uint64)
-CACHED_WORDS = 1_000_000
+#: Words whose evidence a task remembers, and texts whose words it holds at a time.
+CACHED_WORDS, TEXTS_AT_ONCE = 200_000, 50
 
 
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -173,16 +174,16 @@ class Scorer:
 
     def strongest(self, texts) -> np.ndarray:
         """The largest evidence among each text's words; -inf without words."""
-        found = [set(WORDS.findall((t or "").lower())) for t in texts]
-        out = np.full(len(found), -np.inf)
-        for i, words in enumerate(found):
-            new = [w for w in words if w not in self.cache]
-            if new:
-                if len(self.cache) > CACHED_WORDS:
-                    self.cache, new = {}, list(words)
-                self.cache.update(zip(new, evidence(self.model, new).tolist(), strict=True))
-            if words:
-                out[i] = max(map(self.cache.__getitem__, words))
+        out = np.full(len(texts), -np.inf)
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            found = [set(WORDS.findall((t or "").lower())) for t in texts[start:start + TEXTS_AT_ONCE]]
+            new = [w for w in set().union(*found) if w not in self.cache]
+            if len(self.cache) + len(new) > CACHED_WORDS:
+                self.cache, new = {}, list(set().union(*found))
+            self.cache.update(zip(new, evidence(self.model, new).tolist(), strict=True))
+            for i, words in enumerate(found, start):
+                if words:
+                    out[i] = max(map(self.cache.__getitem__, words))
         return out
 
 
