@@ -132,7 +132,7 @@ def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _led_pairs(groups: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b, a_root, b_root) of members and leaders in groups that still hold several classes.
+    """Pairs (a, b, a_root, b_root) of group members and leaders that are in different classes.
 
     The first leader of a group is its member with the most neighbours in all
     bands. Later turns draw LEADERS members each, at random but in proportion
@@ -143,14 +143,11 @@ def _led_pairs(groups: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
         part, order = F.pmod(F.hash("node", F.lit(turn)), F.lit(LEADERS)), -F.log(draw) / F.col("reach")
     else:
         part, order = F.lit(0), -F.col("reach")
-    placed = groups.join(nodes, "node").select("band", "key", "reach", F.struct("node", "root").alias("member"))
-    order = F.struct(order.alias("order"), "member").alias("first")
-    placed = placed.withColumn("node", F.col("member.node")).withColumn("root", F.col("member.root"))
+    placed = groups.join(nodes, "node").withColumn("member", F.struct("node", "root"))
+    order = F.struct(order.alias("order"), "member")
     leaders = (placed.groupBy("band", "key", part.alias("part"))
-               .agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-               .groupBy("band", "key")
-               .agg(F.collect_list("first.member").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
-               .where("low < high").select("band", "key", "leaders"))
+               .agg(F.min(order).alias("first"))
+               .groupBy("band", "key").agg(F.collect_list("first.member").alias("leaders")))
     met = (placed.join(leaders, ["band", "key"]).select("member", F.explode("leaders").alias("leader"))
            .where(F.col("member.root") != F.col("leader.root"))
            .select(F.greatest("member", "leader").alias("x"), F.least("member", "leader").alias("y")).distinct())
@@ -158,6 +155,13 @@ def _led_pairs(groups: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
                       F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root"))
 
 
+def _open_groups(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of groups that still hold several classes. Classes only merge, so the others need no more work."""
+    several = (groups.join(nodes, "node").groupBy("band", "key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+               .where("low < high"))
+    return groups.join(several, ["band", "key"], "left_semi")
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, class_id) for every row of ``docs`` (doc_id, text)."""
     body = F.coalesce("text", F.lit(""))
@@ -177,6 +181,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
             joined = components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
             nodes = stored(nodes.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
                            .select("node", "reach", F.coalesce("new", "root").alias("root")), "nodes")
+            groups = stored(_open_groups(groups, nodes), "open-groups")
+            words = stored(words.join(groups, "node", "left_semi"), "open-shingles")
         elif turn:
             break
         turn += 1
