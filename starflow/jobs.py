@@ -228,7 +228,6 @@ def _lines_job(fn):
 
 primary_key_audit = _audit(_q.primary_key_audit)
 not_null_audit = _audit(_q.not_null_audit)
-referential_integrity = _audit(_q.referential_integrity)
 unmatched_plays = _audit(_q.unmatched_plays)
 ambiguous_plays = _audit(_q.ambiguous_plays)
 validate_event_values = _events_job(_q.validate_event_values)
@@ -273,6 +272,20 @@ plays_wide = _audit(_f.plays_wide)
 catalogue_by_decade = _songs_job(_f.catalogue_by_decade)
 
 
+def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the star, then look for fact rows without their dimension rows.
+
+    Tables are stored without the not-null guard, so rows it would stop are counted too.
+    """
+    events, songs = _staging(spark, data_dir)
+    wh = Warehouse.fresh(spark, "integrity")
+    load_id = new_load_id()
+    for spec in STAR_TABLES:
+        wh.write(P.build_table(wh, spec, events, songs, load_id), spec, load_id, guard=False)
+    return _q.referential_integrity(wh.read(SONGPLAYS), wh.replicated(USERS), wh.read(SONGS),
+                                    wh.replicated(ARTISTS), wh.read(TIME))
+
+
 # keyed dimensions ------------------------------------------------------------
 def _store_version(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
     """Write ``df`` as the next committed version of a keyed table; read it back."""
@@ -292,8 +305,8 @@ def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     events = src.event_stg(spark, data_dir)
     wh = Warehouse.fresh(spark, "levelhist")
-    starts = _store_version(wh, "level_starts", _u.merge_level_history(None, events))
-    starts = _store_version(wh, "level_starts", _u.merge_level_history(starts, events))
+    starts = _store_version(wh, "level_starts", _u.merge_level_history(None, events, events))
+    starts = _store_version(wh, "level_starts", _u.merge_level_history(starts, events, events))
     return _u.periods_from_starts(starts)
 
 
@@ -304,7 +317,7 @@ def _merge_variants(spark, data_dir, label, key, cols, view):
     state = _store_version(wh, f"{label}_counts", _u.merge_variant_counts(None, counts, key, cols))
     # Merging the same catalogue again changes nothing.
     state = _store_version(wh, f"{label}_counts", _u.merge_variant_counts(state, counts, key, cols))
-    return view(state)
+    return _store_version(wh, label, view(state))
 
 
 def upsert_artists(spark: SparkSession, data_dir: str) -> DataFrame:

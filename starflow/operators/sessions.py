@@ -41,8 +41,9 @@ def gap_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS,
     holds more than one chunk of one user.
     """
     e = (unique_events(events.where(F.col("userId").isNotNull()))
-         .select("userId", "ts", "page", F.floor(F.col("ts") / F.lit(chunk_ms)).alias("chunk")))
-    in_chunk = Window.partitionBy("userId", "chunk").orderBy("ts")
+         .select("userId", "ts", "sessionId", "itemInSession", "page",
+                 F.floor(F.col("ts") / F.lit(chunk_ms)).alias("chunk")))
+    in_chunk = Window.partitionBy("userId", "chunk").orderBy("ts", "sessionId", "itemInSession")
     e = e.withColumn("prev", F.lag("ts").over(in_chunk))
     chunks = e.groupBy("userId", "chunk").agg(F.min("ts").alias("first_ts"),
                                               F.max("ts").alias("last_ts"))

@@ -76,54 +76,55 @@ def periods_from_starts(starts: DataFrame) -> DataFrame:
         start_time(end).alias("valid_to"), F.col("_next").isNull().alias("is_current"))
 
 
-def merge_level_history(starts: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Period starts after merging new (later) events into the history.
+def merge_level_history(starts: DataFrame | None, new: DataFrame, staged: DataFrame) -> DataFrame:
+    """Period starts after ``new`` events arrived; ``staged`` holds all events so far, new ones included.
 
-    History is kept as the first event of each period; new events are
-    folded in and consecutive equal levels collapse, which closes the open
-    period exactly when the level changes.
+    The periods of every user with new events are rebuilt from staging, since a
+    late event can split a period that the history had closed; all other users
+    keep theirs. The result is the same for any order and split of deliveries.
     """
-    new = unique_events(events.where(F.col("userId").isNotNull())).select(
-        "userId", "level", *EVENT_ORDER)
-    rows = new if starts is None else starts.unionByName(new).dropDuplicates(
-        ["userId", *EVENT_ORDER])
-    return _period_starts(rows)
+    known = staged.where(F.col("userId").isNotNull())
+    touched = new.where(F.col("userId").isNotNull()).select("userId").distinct()
+    if starts is not None:
+        known = known.join(touched, "userId", "left_semi")
+    rebuilt = _period_starts(unique_events(known).select("userId", "level", *EVENT_ORDER))
+    return rebuilt if starts is None else starts.join(touched, "userId", "left_anti").unionByName(rebuilt)
 
 
 ARTIST_VARIANT = ["artist_name", "artist_location", "artist_latitude", "artist_longitude"]
 SONG_VARIANT = ["title", "artist_id", "year", "duration"]
 
 
-def variant_counts(df: DataFrame, key: str, variant_cols: list[str]) -> DataFrame:
-    """Rows per (key, variant), NULLs equal; partial aggregation first."""
-    return df.groupBy(key, *variant_cols).agg(F.count(F.lit(1)).alias("n"))
+def variant_counts(df: DataFrame, key: str, variant_cols: list[str], delivery: str = "catalogue") -> DataFrame:
+    """Rows of one delivery per (key, variant), NULLs equal; partial aggregation first."""
+    return df.groupBy(key, *variant_cols).agg(F.count(F.lit(1)).alias("n")).withColumn("delivery", F.lit(delivery))
 
 
 def merge_variant_counts(state: DataFrame | None, counts: DataFrame, key: str,
                          variant_cols: list[str]) -> DataFrame:
-    """Merge catalogue counts into the kept counts, keeping the larger count.
+    """Add the counts of a delivery to those kept so far.
 
-    The catalogue arrives as snapshots, so merging the same snapshot again,
-    or part of it, must change nothing: each variant keeps the largest
-    count any merge has seen for it.
+    Different deliveries add up. Merging a delivery again, or part of it,
+    changes nothing: it keeps the largest count seen for each variant.
     """
     if state is None:
         return counts
-    both = state.select(key, *variant_cols, "n").unionByName(counts)
-    return both.groupBy(key, *variant_cols).agg(F.max("n").alias("n"))
+    return (state.unionByName(counts).groupBy(key, *variant_cols, "delivery")
+            .agg(F.max("n").alias("n")))
 
 
 def majority_variant(counts: DataFrame, key: str, variant_cols: list[str]) -> DataFrame:
     """Per key, the variant on most rows; ties go to the smallest variant.
 
-    Works on (key, variant, n) counts, so the window that picks the winner
+    Works on counts summed over deliveries, so the window that picks the winner
     sees one row per distinct variant of a key, never the key's raw rows.
     Order: count descending, then the variant ascending in binary order
     with NULLs after every value.
     """
+    total = counts.groupBy(key, *variant_cols).agg(F.sum("n").alias("n"))
     w = Window.partitionBy(key).orderBy(
         F.col("n").desc(), *[F.col(c).asc_nulls_last() for c in variant_cols])
-    best = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    best = total.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
     return best.select(key, *variant_cols)
 
 
