@@ -159,7 +159,11 @@ def _led_pairs(groups: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, class_id) for every row of ``docs`` (doc_id, text)."""
+    """(doc_id, text_key, class_id, class_key) for every row of ``docs`` (doc_id, text).
+
+    ``class_key`` is different for every class. ``class_id`` need not be: it is
+    null where no row of a class has an id, and ids can repeat.
+    """
     body = F.coalesce("text", F.lit(""))
     drawn = stored(docs.select("doc_id", F.md5(body).alias("node"), _band_keys()(body).alias("bands")), "signatures")
     texts = drawn.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
@@ -182,9 +186,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         turn += 1
     roots = nodes.select("node", "root")
     named = texts.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = named.join(named.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("node", "class_id")
+    classes = named.join(named.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("node", "class_id", F.col("root").alias("class_key"))
     return drawn.select("doc_id", F.col("node").alias("text_key")).join(
-        classes.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "text_key", "class_id")
+        classes.withColumnRenamed("node", "text_key"), "text_key").select("doc_id", "text_key", "class_id", "class_key")
 
 
 def near_duplicate_report(spark, tables: str) -> DataFrame:
@@ -198,9 +202,9 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     classes = near_duplicate_classes(docs)
     # The row to keep has the smallest id; of rows that repeat it, one stays.
     kept = stored(classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-                  .groupBy("class_id").agg(F.min("text_key").alias("_key"), F.count("*").alias("_n")), "kept")
+                  .groupBy("class_key").agg(F.min("text_key").alias("_key"), F.first("class_id").alias("_id"), F.count("*").alias("_n")), "kept")
     rows = packed(docs, "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("_key")).join(
-        kept.select("_key", F.col("class_id").alias("_id"), "_n"), "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+        kept.select("_key", "_id"), "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
     if kept.where("_n > 1").isEmpty():
         return rows.select("row.*")
     return rows.dropDuplicates(["_key"]).select("row.*")

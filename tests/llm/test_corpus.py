@@ -106,6 +106,12 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in neardup.keep_one_per_class(docs.union(docs)).collect()) == sorted(set(root))
 
 
+def test_different_texts_without_or_with_equal_ids_are_all_kept(spark):
+    texts = [(None, prose(i, 40)) for i in range(5)] + [(3, prose(i, 40)) for i in range(5, 8)] + [(None, prose(0, 40)), (9, prose(5, 40))]
+    kept = neardup.keep_one_per_class(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(prose(i, 40) for i in range(8))
+
+
 def test_signature_agreement_estimates_similarity():
     a, b = np.arange(1000, dtype=np.uint32), np.arange(250, 1250, dtype=np.uint32)
     both = neardup.signatures(np.concatenate([a, b]), np.repeat([0, 1], 1000), 2)
