@@ -9,10 +9,11 @@ probability Jaccard similarity of the documents. Arrivals are drawn in order of
 time and stop as soon as no later one can win a slot.
 
 Equal texts are first reduced to one. Signatures are cut into bands; documents
-that share a band are candidates. Within a band's group every document is
-compared with a leader instead of with all others, so work grows with the
-number of documents and not with its square. Rounds with other leaders follow
-for groups that still hold several classes, until a round finds no new link.
+that share a band are candidates. Every document of a band's group is first
+compared with one leader, which joins most copies at little cost. Groups that
+then still hold several classes are compared completely, so that no link between
+two of their members is missed, also where all share a long boilerplate. That
+work grows with the square of such a group; it is dealt out in pairs of blocks.
 Every link is verified on the complete shingles of both texts: probability or
 plain Jaccard similarity of at least the threshold. Linked documents form a
 class.
@@ -36,7 +37,8 @@ from starflow.llm.storage import packed, stored
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
 THRESHOLD = 0.8
-LEADERS = 4
+#: Shingles of one block of a group that is compared completely, and cells of the tables in which they are counted.
+BLOCK_BYTES, CELLS = 2_000_000, 8_000_000
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -125,37 +127,90 @@ def _band_keys():
 
 
 def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """The pairs (a, b, ...) whose texts are similar; ``words`` holds (node, shingles)."""
+    """The pairs (a, b) whose texts are similar; ``words`` holds (node, shingles)."""
     side = lambda name: words.select(F.col("node").alias(name), F.col("shingles").alias(f"{name}_shingles"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(F.pandas_udf(_similar, "boolean")("a_shingles", "b_shingles")).drop("a_shingles", "b_shingles"))
 
 
-def _led_pairs(groups: DataFrame, nodes: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b, a_root, b_root) of members and leaders in groups that still hold several classes.
+def _led_pairs(groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of every member with its group's leader, the member with the most neighbours in all bands."""
+    placed = groups.join(nodes, "node").select("band", "key", "node", "reach")
+    leaders = (placed.groupBy("band", "key").agg(F.min(F.struct(-F.col("reach"), "node")).alias("first"))
+               .select("band", "key", F.col("first.node").alias("leader")))
+    return (placed.join(leaders, ["band", "key"]).where(F.col("node") != F.col("leader"))
+            .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
 
-    The first leader of a group is its member with the most neighbours in all
-    bands. Later turns draw LEADERS members each, at random but in proportion
-    to their neighbours.
+
+def linked_classes(texts: list[np.ndarray], roots: list[str], left: np.ndarray, right: np.ndarray) -> list[tuple[str, str]]:
+    """Pairs of roots that join the classes of all similar texts, one from ``left`` and one from ``right``.
+
+    What two texts share is counted for all pairs at once, as products of tables
+    of texts and shingles; pairs that can be similar are then verified.
+    """
+    owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+    cells, count = np.unique(np.concatenate(texts).astype(np.int64) * len(texts) + owner, return_counts=True)
+    item, text = np.divmod(cells, len(texts))
+    different = np.bincount(text, minlength=len(texts))
+    share = (count / np.bincount(owner, minlength=len(texts))[text]).astype(np.float32)
+    _, item, spread = np.unique(item, return_inverse=True, return_counts=True)
+    common = spread[item] > 1
+    item, text, share = np.unique(item[common], return_inverse=True)[1], text[common], share[common]
+    shared, of_left, of_right = (np.zeros((len(left), len(right)), dtype=np.float32) for _ in range(3))
+    width = max(1, CELLS // len(texts))
+    for start in range(0, int(item[-1]) + 1 if len(item) else 0, width):
+        cut = slice(*np.searchsorted(item, [start, start + width]))
+        has, part = (np.zeros((len(texts), min(width, int(item[-1]) + 1 - start)), dtype=np.float32) for _ in range(2))
+        has[text[cut], item[cut] - start], part[text[cut], item[cut] - start] = 1, share[cut]
+        shared += has[left] @ has[right].T
+        if count.max() > 1:
+            of_left += part[left] @ has[right].T
+            of_right += has[left] @ part[right].T
+    # Probability similarity is at most the share of either text that the other one has too.
+    near = THRESHOLD - 1e-3
+    near_pairs = (shared >= near * (different[left][:, None] + different[right] - shared)) | ((of_left >= near) & (of_right >= near))
+    joined, links = {r: r for r in roots}, []
+
+    def top(root: str) -> str:
+        while joined[root] != root:
+            joined[root] = root = joined[joined[root]]
+        return root
+
+    for i, j in zip(*np.nonzero(near_pairs), strict=True):
+        a, b = left[i], right[j]
+        x, y = top(roots[a]), top(roots[b])
+        if x != y and similarity(texts[a], texts[b]) >= THRESHOLD:
+            joined[x] = y
+            links.append((roots[a], roots[b]))
+    return links
+
+
+def _compared(members: pd.DataFrame) -> pd.DataFrame:
+    part, low, high = members["part"].to_numpy(), members["low"].iat[0], members["high"].iat[0]
+    links = linked_classes([np.frombuffer(x, np.uint32) for x in members["shingles"]], list(members["root"]),
+                           np.flatnonzero(part == low), np.flatnonzero(part == high))
+    return pd.DataFrame(links, columns=["a", "b"], dtype=object)
+
+
+def _links_within(groups: DataFrame, nodes: DataFrame, words: DataFrame) -> DataFrame:
+    """Links (a, b) between the roots of all similar texts that share a group but not yet a class.
+
+    Groups of two are left out: their only pair is that of member and leader.
     """
-    if turn:
-        draw = (F.shiftrightunsigned(F.xxhash64("node", F.lit(turn)), 11) + 1) / F.lit(float(1 << 53))
-        part, order = F.pmod(F.hash("node", F.lit(turn)), F.lit(LEADERS)), -F.log(draw) / F.col("reach")
-    else:
-        part, order = F.lit(0), -F.col("reach")
-    placed = groups.join(nodes, "node").select("band", "key", "reach", F.struct("node", "root").alias("member"))
-    order = F.struct(order.alias("order"), "member").alias("first")
-    placed = placed.withColumn("node", F.col("member.node")).withColumn("root", F.col("member.root"))
-    leaders = (placed.groupBy("band", "key", part.alias("part"))
-               .agg(F.min(order).alias("first"), F.min("root").alias("low"), F.max("root").alias("high"))
-               .groupBy("band", "key")
-               .agg(F.collect_list("first.member").alias("leaders"), F.min("low").alias("low"), F.max("high").alias("high"))
-               .where("low < high").select("band", "key", "leaders"))
-    met = (placed.join(leaders, ["band", "key"]).select("member", F.explode("leaders").alias("leader"))
-           .where(F.col("member.root") != F.col("leader.root"))
-           .select(F.greatest("member", "leader").alias("x"), F.least("member", "leader").alias("y")).distinct())
-    return met.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                      F.col("x.root").alias("a_root"), F.col("y.root").alias("b_root"))
+    placed = groups.where("n > 2").join(nodes, "node").join(words.select("node", "size"), "node").select("band", "key", "node", "root", "size")
+    several = (placed.groupBy("band", "key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.sum("size").alias("size"))
+               .where("least < most").select("band", "key", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = (placed.join(several, ["band", "key"]).withColumn("part", F.pmod(F.hash("node"), "parts")).withColumn("other", other)
+             .select("band", "key", "node", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    return (dealt.join(words.select("node", "shingles"), "node").groupBy("band", "key", "low", "high")
+            .applyInPandas(_compared, "a string, b string").distinct())
+
+
+def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the classes joined whose roots are linked."""
+    roots = components(links).select(F.col("node").alias("root"), F.col("root").alias("new"))
+    return stored(nodes.join(roots, "root", "left").select("node", "reach", F.coalesce("new", "root").alias("root")), "nodes")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -173,17 +228,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     nodes = stored(groups.groupBy("node").agg(F.sum("n").alias("reach")).withColumn("root", F.col("node")), "nodes")
     words = stored(docs.select(F.md5(body).alias("node"), "text").join(nodes, "node", "left_semi")
                    .groupBy("node").agg(F.first("text").alias("text"))
-                   .select("node", F.pandas_udf(_packed, "binary")("text").alias("shingles")), "shingles")
-    turn = 0
-    while True:
-        found = stored(_verified(_led_pairs(groups, nodes, turn), words), "verified")
-        if not found.isEmpty():
-            joined = components(found.select(F.col("a_root").alias("a"), F.col("b_root").alias("b")))
-            nodes = stored(nodes.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
-                           .select("node", "reach", F.coalesce("new", "root").alias("root")), "nodes")
-        elif turn:
-            break
-        turn += 1
+                   .select("node", F.pandas_udf(_packed, "binary")("text").alias("shingles"))
+                   .withColumn("size", F.length("shingles")), "shingles")
+    nodes = _joined(nodes, _verified(_led_pairs(groups, nodes), words))
+    nodes = _joined(nodes, _links_within(groups, nodes, words))
     roots = nodes.select("node", "root")
     named = texts.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = named.join(named.groupBy("root").agg(F.min("least").alias("class_id")), "root").select("node", "class_id", F.col("root").alias("class_key"))

@@ -112,6 +112,17 @@ def test_different_texts_without_or_with_equal_ids_are_all_kept(spark):
     assert sorted(r.text for r in kept) == sorted(prose(i, 40) for i in range(8))
 
 
+def test_links_inside_a_hot_boilerplate_group_are_found(spark, monkeypatch):
+    # Every text has the same boilerplate; only texts 2k and 2k + 1 also share a part of the rest.
+    monkeypatch.setattr(neardup, "BLOCK_BYTES", 200_000)
+    boilerplate, n = prose(1, 350), 1200
+    texts = [f"{boilerplate} {prose(10_000 + i // 2, 20)} {prose(20_000 + i, 40)}" for i in range(n)]
+    found = neardup.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: r.class_id for r in found.collect()}
+    assert len(set(got.values())) >= n // 2
+    assert sum(got[i] == got[i + 1] for i in range(0, n, 2)) >= 0.99 * n / 2
+
+
 def test_signature_agreement_estimates_similarity():
     a, b = np.arange(1000, dtype=np.uint32), np.arange(250, 1250, dtype=np.uint32)
     both = neardup.signatures(np.concatenate([a, b]), np.repeat([0, 1], 1000), 2)
