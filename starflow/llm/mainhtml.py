@@ -30,7 +30,7 @@ from starflow.llm.storage import stored
 BROADCAST_HOSTS = 200_000
 
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|iframe|head|textarea|select|button|object|canvas"
+HIDDEN = "script|style|noscript|template|svg|iframe|textarea|select|button|object|canvas"
 #: Elements that surround the main text.
 SURROUNDING = {"nav", "footer", "aside", "form", "menu", "dialog"}
 #: Elements that begin a block of their own.
@@ -40,14 +40,23 @@ footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summar
 VOID = {"br", "hr", "img", "input", "meta", "link", "wbr", "source", "area", "base", "col", "embed", "track", "param"}
 #: Elements that can hold the main text.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "blockquote"}
-#: Words in a class, id or role that mark surroundings.
+#: Elements that no class, id or role makes surroundings.
+MAIN = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
+#: Whole names in a class, id or role that mark surroundings; has-sidebar or comments-open say something of the page instead.
 MARKED = re.compile(
-    r"(^|[\s_-])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?"
+    r"(?<!\S)(?:(?:site|page|main|global|top|bottom|primary|secondary|cookie|social)[_-])?"
+    r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?"
     r"|sidebar|side|footer|masthead|site-header|page-header|comments?|disqus|replies|reader-comments|share|social|related|newsletter"
-    r"|subscribe|signup|login|search|widget|pagination|pager|toolbar|complementary|contentinfo|navigation)($|[\s_-])", re.IGNORECASE)
+    r"|subscribe|signup|login|search|widget|pagination|pager|toolbar|complementary|contentinfo|navigation|comment)"
+    r"(?:[_-](?:bar|box|list|menu|links|buttons|banner|form|widget))?(?!\S)", re.IGNORECASE)
+INSIDE = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+#: A head; where its end tag is left out, it ends before the first element that cannot stand in it.
+IN_HEAD = "|".join(rf"<{name}\b{INSIDE}>.*?</{name}\s*>" for name in ("title", "style", "script", "noscript", "template"))
+HEAD = (rf"<head\b{INSIDE}>(?:\s+|<!--.*?-->|{IN_HEAD}|<(?:meta|link|base)\b{INSIDE}>)*+"
+        r"(?:(?:(?!<body\b).)*?</head\s*>)?")
 TAG = re.compile(
-    rf"<!--.*?(?:-->|$)|<({HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
+    rf"{HEAD}|<!--.*?(?:-->|$)|<({HIDDEN})\b{INSIDE}>.*?(?:</\1\s*>|$)"
+    rf"|<(/?)([a-zA-Z][\w:-]*)({INSIDE})>|<[!?][^>]*>", re.IGNORECASE | re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 DIGITS = re.compile(r"\d+")
 WEIGHTS = {"article": 4.0, "main": 3.0}
@@ -80,7 +89,7 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
         if not name or name in VOID - {"hr"}:
             continue
         marks = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes and not closing else {}
-        marked = any(MARKED.search(v) for v in marks.values())
+        marked = name not in MAIN and any(MARKED.search(v) for v in marks.values())
         if name not in BLOCKS:
             # A marked part of a line, such as an advert in a span, is left out of its block.
             muted = "" if closing and name == muted else muted or (name if marked else "")

@@ -203,6 +203,14 @@ def test_main_text_uses_the_hosts_container(spark):
     assert [got[i] for i in (3, 4, 5, 6)] == ["short", "", "", "only"]
 
 
+def test_common_markup_does_not_hide_the_article():
+    text = "<h2 id='search'>Search</h2><p>The long story."
+    for html in (f"<body class='has-sidebar'><article class='post comments-open'>{text}</article>", f"<div class='no-sidebar'>{text}</div>",
+                 f"<html><head><title>A</title><meta charset=utf-8><body>{text}", f"<head><title>A</title><script>'<p>'</script>{text}",
+                 f"<head><title>A</title></head><div class='site-footer'>About</div><p class=sidebar>More</p><article>{text}</article>"):
+        assert mainhtml.main_text(html) == "Search\n\nThe long story."
+
+
 def test_licences_equal_all_comparisons(spark):
     texts = ["x\nLicensed under the  apache license version 2.0", "Released under the MIT License!", "under the license of nature", None,
              "This work is licensed under the GNU General Public License, version 3.", "licensed " * 500]
