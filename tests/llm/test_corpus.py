@@ -4,6 +4,7 @@ import hashlib
 import itertools
 import os
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -222,3 +223,12 @@ def test_licences_equal_all_comparisons(spark):
                                         for k, (name, s) in enumerate(sorted(licences.STATEMENTS.items())))] if d >= 0.8}
         assert set(got[i][0]) == found
     assert got[0][1] == 2
+
+
+def test_licences_are_found_beside_other_words_and_across_lines(spark):
+    wrapped = lambda text: "\n".join(textwrap.wrap(text, 60))
+    texts = {"Copyright 2020 Foo Bar Inc. Released under the MIT License.": ["MIT"],
+             "Released under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+             **{f"Some program\n\n{wrapped(text)}\nint main": [name] for name, text in licences.TEXTS.items()}}
+    got = {r.doc_id: r.licences for r in licences.scan_licences(spark.createDataFrame(rows(texts), SCHEMA)).collect()}
+    assert got == dict(enumerate(texts.values()))
