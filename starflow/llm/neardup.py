@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starflow.llm.components import components
+from starflow.llm.keyfilter import key_filter
 from starflow.llm.shingles import in_batches, mix, shingles
 from starflow.llm.storage import packed, stored
 
@@ -80,7 +81,7 @@ def _bands(texts: pd.Series) -> pd.Series:
     out = []
     for _, group in in_batches(list(texts)):
         rows = signatures(*shingles(group), len(group)).reshape(len(group), BANDS, ROWS)
-        keys = np.zeros((len(group), BANDS), dtype=np.uint64)
+        keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(group), 1))
         for r in range(ROWS):
             keys = mix(keys + rows[:, :, r] * np.uint64(0x9E3779B97F4A7C15))
         filled = rows.any(axis=(1, 2))
@@ -135,14 +136,14 @@ def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
 
 def _led_pairs(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of every member with its group's leader, the member with the most neighbours in all bands."""
-    placed = groups.join(nodes, "node").select("band", "key", "node", "reach")
-    leaders = (placed.groupBy("band", "key").agg(F.min(F.struct(-F.col("reach"), "node")).alias("first"))
-               .select("band", "key", F.col("first.node").alias("leader")))
-    return (placed.join(leaders, ["band", "key"]).where(F.col("node") != F.col("leader"))
+    placed = groups.join(nodes, "node").select("key", "node", "reach")
+    leaders = (placed.groupBy("key").agg(F.min(F.struct(-F.col("reach"), "node")).alias("first"))
+               .select("key", F.col("first.node").alias("leader")))
+    return (placed.join(leaders, "key").where(F.col("node") != F.col("leader"))
             .select(F.greatest("node", "leader").alias("a"), F.least("node", "leader").alias("b")).distinct())
 
 
-def linked_classes(texts: list[np.ndarray], roots: list[str], left: np.ndarray, right: np.ndarray) -> list[tuple[str, str]]:
+def linked_classes(texts: list[np.ndarray], roots: list[bytes], left: np.ndarray, right: np.ndarray) -> list[tuple[bytes, bytes]]:
     """Pairs of roots that join the classes of all similar texts, one from ``left`` and one from ``right``.
 
     What two texts share is counted for all pairs at once, as products of tables
@@ -171,7 +172,7 @@ def linked_classes(texts: list[np.ndarray], roots: list[str], left: np.ndarray,
     near_pairs = (shared >= near * (different[left][:, None] + different[right] - shared)) | ((of_left >= near) & (of_right >= near))
     joined, links = {r: r for r in roots}, []
 
-    def top(root: str) -> str:
+    def top(root: bytes) -> bytes:
         while joined[root] != root:
             joined[root] = root = joined[joined[root]]
         return root
@@ -197,14 +198,14 @@ def _links_within(groups: DataFrame, nodes: DataFrame, words: DataFrame) -> Data
 
     Groups of two are left out: their only pair is that of member and leader.
     """
-    placed = groups.where("n > 2").join(nodes, "node").join(words.select("node", "size"), "node").select("band", "key", "node", "root", "size")
-    several = (placed.groupBy("band", "key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.sum("size").alias("size"))
-               .where("least < most").select("band", "key", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
+    placed = groups.where("n > 2").join(nodes, "node").join(words.select("node", "size"), "node").select("key", "node", "root", "size")
+    several = (placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.sum("size").alias("size"))
+               .where("least < most").select("key", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (placed.join(several, ["band", "key"]).withColumn("part", F.pmod(F.hash("node"), "parts")).withColumn("other", other)
-             .select("band", "key", "node", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-    return (dealt.join(words.select("node", "shingles"), "node").groupBy("band", "key", "low", "high")
-            .applyInPandas(_compared, "a string, b string").distinct())
+    dealt = (placed.join(several, "key").withColumn("part", F.pmod(F.hash("node"), "parts")).withColumn("other", other)
+             .select("key", "node", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
+    return (dealt.join(words.select("node", "shingles"), "node").groupBy("key", "low", "high")
+            .applyInPandas(_compared, "a binary, b binary").distinct())
 
 
 def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -213,6 +214,11 @@ def _joined(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return stored(nodes.join(roots, "root", "left").select("node", "reach", F.coalesce("new", "root").alias("root")), "nodes")
 
 
+def text_key():
+    """What identifies a text: 16 bytes, the same for equal texts only."""
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, class_id, class_key) for every row of ``docs`` (doc_id, text).
 
@@ -220,14 +226,16 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     null where no row of a class has an id, and ids can repeat.
     """
     body = F.coalesce("text", F.lit(""))
-    drawn = stored(docs.select("doc_id", F.md5(body).alias("node"), _band_keys()(body).alias("bands")), "signatures")
+    drawn = stored(docs.select("doc_id", text_key().alias("node"), _band_keys()(body).alias("bands")), "signatures")
     texts = drawn.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
-    places = texts.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = places.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    groups = stored(places.join(shared, ["band", "key"]), "band-groups")
+    places = texts.select("node", F.explode("bands").alias("key"))
+    shared = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    groups = stored(places.join(shared, "key"), "band-groups")
     nodes = stored(groups.groupBy("node").agg(F.sum("n").alias("reach")).withColumn("root", F.col("node")), "nodes")
-    words = stored(docs.select(F.md5(body).alias("node"), "text").join(nodes, "node", "left_semi")
-                   .groupBy("node").agg(F.first("text").alias("text"))
+    # Only texts with candidates are needed; the filter stops most others, and copies become one, before the shuffle.
+    wanted = key_filter(nodes.select(F.xxhash64("node").alias("hash")))
+    words = stored(docs.select(text_key().alias("node"), "text").where(wanted(F.xxhash64("node")))
+                   .groupBy("node").agg(F.first("text").alias("text")).join(nodes, "node", "left_semi")
                    .select("node", F.pandas_udf(_packed, "binary")("text").alias("shingles"))
                    .withColumn("size", F.length("shingles")), "shingles")
     nodes = _joined(nodes, _verified(_led_pairs(groups, nodes), words))
@@ -251,7 +259,7 @@ def keep_one_per_class(docs: DataFrame) -> DataFrame:
     # The row to keep has the smallest id; of rows that repeat it, one stays.
     kept = stored(classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
                   .groupBy("class_key").agg(F.min("text_key").alias("_key"), F.first("class_id").alias("_id"), F.count("*").alias("_n")), "kept")
-    rows = packed(docs, "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("_key")).join(
+    rows = packed(docs, "doc_id", text_key().alias("_key")).join(
         kept.select("_key", "_id"), "_key").where(F.col("doc_id").eqNullSafe(F.col("_id")))
     if kept.where("_n > 1").isEmpty():
         return rows.select("row.*")

@@ -36,6 +36,9 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
+#: Cutoffs of this many strata, some 50 bytes each, are broadcast.
+MAX_BROADCAST_STRATA = 100_000
+
 #: Measure of each learned rule, and the cutoffs to try from loose to strict.
 RULES = {
     "symbols_per_char": [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.08, 0.06, 0.05, 0.04, 0.03, 0.02],
@@ -176,7 +179,10 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     """Add ``base_failed`` and ``kept`` to measured rows."""
     wide = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(*[
         F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(f"_cut_{rule}") for rule in RULES])
-    joined = measured.join(wide, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
+    wide = stored(wide, "cutoffs")
+    # Sent to every task if few, so that complete rows are not shuffled by their stratum.
+    few = wide.limit(MAX_BROADCAST_STRATA + 1).count() <= MAX_BROADCAST_STRATA
+    joined = measured.join(F.broadcast(wide) if few else wide, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     broken = F.lit(False)
     for rule, value in rule_values().items():
         broken = broken | F.coalesce(value > F.col(f"_cut_{rule}"), F.lit(False))
