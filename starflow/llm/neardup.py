@@ -39,7 +39,7 @@ BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
 THRESHOLD = 0.8
 #: Shingles of one block of a group that is compared completely, and cells of the tables in which they are counted.
-BLOCK_BYTES, CELLS = 2_000_000, 8_000_000
+BLOCK_BYTES, CELLS = 2_000_000, 2_000_000
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:

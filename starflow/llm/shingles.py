@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 WORDS_PER_SHINGLE = 5
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 _rng = np.random.default_rng(7)
 BYTE_VALUES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 PLACES = _rng.integers(1, 1 << 63, WORDS_PER_SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
