@@ -52,9 +52,12 @@ def probe(text: Column, dtype: T.DataType, name: str) -> list[Column]:
     return [text.rlike(NUMBER_PATTERN).alias(f"{name}_n"), text.try_cast(cast).alias(f"{name}_c")]
 
 
-def verdict(text: Column, dtype: T.DataType, name: str, field=F.col) -> tuple[Column, Column]:
+def verdict(text: Column, dtype: T.DataType, name: str, field=F.col,
+            within: T.DataType | None = None) -> tuple[Column, Column]:
     """(value, ok) from the text and the ``probe`` columns of the same name.
 
+    ``within`` names a smaller integer type whose range the values must keep.
+
     ``field`` looks a probe column up by name (``F.col``, or a struct's
     field access inside a higher-order function).
     """
@@ -64,7 +67,7 @@ def verdict(text: Column, dtype: T.DataType, name: str, field=F.col) -> tuple[Co
     blank = text.isNull() | (text == F.lit(""))
     looks, cast = field(f"{name}_n"), field(f"{name}_c")
     if kind == "int":
-        lo, hi = _INT_RANGES[dtype]
+        lo, hi = _INT_RANGES[within or dtype]
         good = (looks & cast.isNotNull() & (cast == F.floor(cast))
                 & (cast >= F.lit(lo)) & (cast <= F.lit(hi)))
     else:
@@ -75,17 +78,18 @@ def verdict(text: Column, dtype: T.DataType, name: str, field=F.col) -> tuple[Co
 
 
 def coerce_frame(df: DataFrame, keep: list[str], texts: dict[str, Column],
-                 schema: T.StructType) -> DataFrame:
+                 schema: T.StructType, within: dict[str, T.DataType] | None = None) -> DataFrame:
     """Typed columns of ``schema`` plus ``_ok`` (all values accepted).
 
-    ``texts`` maps each field name to its JSON text column in ``df``.
+    ``texts`` maps each field name to its JSON text column in ``df``; ``within``
+    names fields whose values must fit a smaller integer type than their column's.
     """
     probed = df.select(*keep, *[texts[f.name].alias(f"_t_{f.name}") for f in schema.fields],
                        *[c for f in schema.fields
                          for c in probe(texts[f.name], f.dataType, f"_p_{f.name}")])
     typed, oks = [], []
     for f in schema.fields:
-        value, ok = verdict(F.col(f"_t_{f.name}"), f.dataType, f"_p_{f.name}")
+        value, ok = verdict(F.col(f"_t_{f.name}"), f.dataType, f"_p_{f.name}", within=(within or {}).get(f.name))
         typed.append(value.alias(f.name))
         oks.append(ok)
     all_ok = oks[0]

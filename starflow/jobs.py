@@ -13,20 +13,25 @@ from pyspark.sql import functions as F
 
 from starflow.operators import analytics as _a
 from starflow.operators import approx as _x
+from starflow.operators import audience as _d
 from starflow.operators import audits as _q
+from starflow.operators import concurrency as _c
 from starflow.operators import facts as _f
 from starflow.operators import models as _m
 from starflow.operators import recommend as _r
+from starflow.operators import resolve as _v
 from starflow.operators import sessions as _s
 from starflow.operators import star
+from starflow.operators import tracing as _t
 from starflow.operators import upserts as _u
 from starflow.operators.analytics import unique_events
 from starflow.operators.keys import with_surrogate_key
 from starflow.plans import incremental as I
 from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse, new_load_id
-from starflow.schemas import (ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS, STAR_TABLES,
+from starflow.schemas import (ARTISTS, EVENT_STG, RESOLVED_PLAYS, SONG_STG, SONGPLAYS, SONGS, STAR_TABLES,
                               TIME, USERS)
+from starflow.sources import eventlog
 from starflow.sources import tables as src
 from starflow.sources.eventlog import LoadError
 
@@ -345,6 +350,61 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.star_sizes(wh)
 
 
+def incremental_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from staging, then add the delivered catalogue files: rows gained and held per star table."""
+    wh = Warehouse.fresh(spark, "catalogue")
+    P.reset_schema(wh)
+    P.run_from_staging_frames(wh, *_staging(spark, data_dir))
+    return I.added_rows(wh, I.add_song_files(wh, src.song_files(spark, data_dir)))
+
+
+def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every stored row of users who cancelled: rows removed and left per table with user data."""
+    wh = Warehouse.fresh(spark, "erase")
+    P.reset_schema(wh)
+    P.run_from_staging_frames(wh, *_staging(spark, data_dir))
+    return P.erase_users(wh, wh.read(EVENT_STG).where("page = 'Cancellation Confirmation'"))
+
+
+# resolved plays --------------------------------------------------------------
+def resolve_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with one row per play and its best catalogue record, stored and read back."""
+    wh = Warehouse.fresh(spark, "resolved")
+    P.guarded_write(wh, _v.resolved_plays(*_staging(spark, data_dir)), RESOLVED_PLAYS, new_load_id())
+    return wh.read(RESOLVED_PLAYS)
+
+
+def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each paying listener's monthly unit, divided among the artists they played."""
+    return _v.artist_payouts(resolve_songplays(spark, data_dir))
+
+
+peak_concurrent_plays = _events_job(_c.peak_concurrent_plays)
+
+
+def trace_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the lines of every log file to staging, quarantine and facts."""
+    paths = eventlog.manifest_paths(src.log_jsonpaths(spark, data_dir))
+    return _t.trace_log_files(eventlog.parse_log_lines(src.log_lines(spark, data_dir), paths), src.song_stg(spark, data_dir))
+
+
+def artist_audience_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star with one row per user, song and artist, and report each artist's month from it."""
+    events, songs = _staging(spark, data_dir)
+    wh = Warehouse.fresh(spark, "audience")
+    load_id = new_load_id()
+    keyed = {
+        USERS: _u.latest_user_state(events),
+        SONGS: _u.current_songs(_u.variant_counts(songs, "song_id", _u.SONG_VARIANT)),
+        ARTISTS: _u.current_artists(_u.variant_counts(songs, "artist_id", _u.ARTIST_VARIANT)),
+    }
+    for spec in STAR_TABLES:
+        rows = keyed[spec] if spec in keyed else P.build_table(wh, spec, events, songs, load_id)
+        P.guarded_write(wh, rows, spec, load_id)
+    return _d.artist_audience_monthly(wh.read(SONGPLAYS), wh.replicated(USERS), wh.read(SONGS),
+                                      wh.replicated(ARTISTS), wh.read(TIME))
+
+
 # approximate -----------------------------------------------------------------
 
 approx_artist_listeners = _events_job(_x.approx_artist_listeners)

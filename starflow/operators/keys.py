@@ -39,7 +39,7 @@ def require_not_null(df: DataFrame, columns: list[str] | tuple[str, ...], table:
     out = []
     for c in df.columns:
         if c in columns:
-            msg = F.lit(f"{NULL_GUARD_MARK}: {table}.{c} is null")
+            msg = F.concat(F.lit(f"{NULL_GUARD_MARK}: {table}.{c} is null in "), F.to_json(F.struct(*df.columns)))
             out.append(F.when(F.col(c).isNull(), F.raise_error(msg)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))

@@ -1,9 +1,11 @@
-"""Incremental loads: add newly delivered log files to a built warehouse.
+"""Incremental loads: add newly delivered log or catalogue files to a built warehouse.
 
 An increment first announces which files it takes under its load id, and records
 them as processed when all tables are written. A run that stopped in between is
 finished first, with exactly its own files and id, so it replaces and never
-repeats what it had written; files delivered since form a load of their own.
+repeats what it had written; files delivered since form a load of their own. While
+the files of a stopped load are missing, nothing else is loaded: it would count them
+as done, or pair plays and songs twice.
 """
 
 from __future__ import annotations
@@ -15,10 +17,13 @@ from starflow.operators import star
 from starflow.operators.keys import with_surrogate_key
 from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse, new_load_id, overwrite_partitions
-from starflow.schemas import EVENT_STG, SONG_STG, SONGPLAYS, STAR_TABLES, TIME, USERS
+from starflow.schemas import ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS, STAR_TABLES, TIME, USERS
 from starflow.sources import eventlog
+from starflow.sources.eventlog import LoadError
 
 ANNOUNCED, PROCESSED = P.LOAD_RECORDS
+#: How the ids of catalogue loads begin.
+CATALOGUE = "catalogue-"
 
 
 def _recorded(wh: Warehouse, table: str) -> DataFrame:
@@ -27,42 +32,85 @@ def _recorded(wh: Warehouse, table: str) -> DataFrame:
     return wh.spark.table(wh.name(table))
 
 
-def add_log_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame) -> str | None:
-    """Stage the lines of files not seen before and extend the star.
-
-    Returns the last load id used, or None when there was nothing to do.
-    """
-    eventlog.manifest_paths(manifest)   # reject a bad manifest before reading data
+def _load_new(wh: Warehouse, delivered: DataFrame, prefix: str, load) -> str | None:
+    """Finish a stopped load, then load the delivered files (file) not seen before."""
     load_id = None
     finished = _recorded(wh, PROCESSED).select("load_id").distinct()
-    unfinished = _recorded(wh, ANNOUNCED).select("load_id").distinct().join(finished, "load_id", "left_anti")
-    for row in unfinished.collect():    # at most the one load that stopped
+    unfinished = _recorded(wh, ANNOUNCED).join(finished, "load_id", "left_anti")
+    for row in unfinished.select("load_id").distinct().collect():    # at most the one load that stopped
         load_id = row["load_id"]
-        _load(wh, lines, manifest, load_id)
-    files = lines.select("file").distinct().join(_recorded(wh, ANNOUNCED).select("file"), "file", "left_anti")
+        files = unfinished.where(F.col("load_id") == load_id)
+        missing = files.join(delivered, "file", "left_anti").first()
+        if missing or load_id.startswith(CATALOGUE) != (prefix == CATALOGUE):
+            raise LoadError(f"load {load_id} was stopped: deliver its files again first, such as {(missing or files.first())['file']}")
+        load(load_id)
+    files = delivered.distinct().join(_recorded(wh, ANNOUNCED).select("file"), "file", "left_anti")
     if files.isEmpty():
         return load_id
-    load_id = new_load_id()
+    load_id = prefix + new_load_id()
     overwrite_partitions(files.withColumn("load_id", F.lit(load_id)), wh.name(ANNOUNCED))
-    _load(wh, lines, manifest, load_id)
+    load(load_id)
     return load_id
 
 
-def _load(wh: Warehouse, lines: DataFrame, manifest: DataFrame, load_id: str) -> None:
-    """Load the files announced under ``load_id`` and record them as processed."""
-    files = _recorded(wh, ANNOUNCED).where(F.col("load_id") == load_id)
-    P.load_event_log_tolerant(wh, lines.join(files.select("file"), "file", "left_semi"), manifest, load_id)
-    new_events = wh.read(EVENT_STG, load_id)
-    songs = wh.read(SONG_STG)
-    facts = with_surrogate_key(star.songplays(new_events, songs), "songplayId",
-                               P.next_key(wh, load_id))
-    P.guarded_write(wh, facts, SONGPLAYS, load_id)
-    for spec, build in ((USERS, star.users), (TIME, star.time)):
+def _files(wh: Warehouse, load_id: str) -> DataFrame:
+    return _recorded(wh, ANNOUNCED).where(F.col("load_id") == load_id)
+
+
+def _add_new_rows(wh: Warehouse, builds: dict, staged: DataFrame, load_id: str) -> None:
+    """Append to each dimension the rows that ``staged`` gives and other loads have not."""
+    for spec, build in builds.items():
         have = wh.read_with_load(spec).where(F.col("load_id") != load_id).drop("load_id")
-        P.guarded_write(wh, build(new_events).subtract(have), spec, load_id)
-    overwrite_partitions(files, wh.name(PROCESSED))
+        P.guarded_write(wh, build(staged).subtract(have), spec, load_id)
+
+
+def _add_facts(wh: Warehouse, events: DataFrame, songs: DataFrame, load_id: str) -> None:
+    facts = with_surrogate_key(star.songplays(events, songs), "songplayId", P.next_key(wh, load_id))
+    P.guarded_write(wh, facts, SONGPLAYS, load_id)
+
+
+def add_log_files(wh: Warehouse, lines: DataFrame, manifest: DataFrame) -> str | None:
+    """Stage the lines of files not seen before and extend the star.
+
+    Returns the last load id used, or None when there was nothing to do. Raises
+    LoadError if files of a stopped load are missing from ``lines``.
+    """
+    eventlog.manifest_paths(manifest)   # reject a bad manifest before reading data
+
+    def load(load_id: str) -> None:
+        files = _files(wh, load_id)
+        P.load_event_log_tolerant(wh, lines.join(files.select("file"), "file", "left_semi"), manifest, load_id)
+        events = wh.read(EVENT_STG, load_id)
+        _add_facts(wh, events, wh.read(SONG_STG), load_id)
+        _add_new_rows(wh, {USERS: star.users, TIME: star.time}, events, load_id)
+        overwrite_partitions(files, wh.name(PROCESSED))
+
+    return _load_new(wh, lines.select("file"), "", load)
+
+
+def add_song_files(wh: Warehouse, files: DataFrame) -> str | None:
+    """Stage the records of catalogue files (path, body) not seen before and extend the star.
+
+    Plays staged earlier gain the facts that the new records give them. Returns
+    and raises as ``add_log_files`` does.
+    """
+    def load(load_id: str) -> None:
+        new = _files(wh, load_id)
+        P.load_song_files_tolerant(wh, files.join(new.select(F.col("file").alias("path")), "path", "left_semi"), load_id)
+        songs = wh.read(SONG_STG, load_id)
+        _add_facts(wh, wh.read(EVENT_STG), songs, load_id)
+        _add_new_rows(wh, {SONGS: star.songs, ARTISTS: star.artists}, songs, load_id)
+        overwrite_partitions(new, wh.name(PROCESSED))
+
+    return _load_new(wh, files.select(F.col("path").alias("file")), CATALOGUE, load)
+
+
+def added_rows(wh: Warehouse, load_id: str | None) -> DataFrame:
+    """(table_name, rows_added, row_count) of every star table: what a load added, and what is there now."""
+    added = wh.commits(load_id or "").groupBy("table_name").agg(F.max_by("row_count", "committed_at").alias("rows_added"))
+    return star_sizes(wh).join(added, "table_name", "left").select(
+        "table_name", F.coalesce("rows_added", F.lit(0)).alias("rows_added"), "row_count")
 
 
 def star_sizes(wh: Warehouse) -> DataFrame:
     return wh.row_counts(list(STAR_TABLES))
-

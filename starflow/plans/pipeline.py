@@ -256,6 +256,17 @@ def run_from_staging_frames(wh: Warehouse, events: DataFrame, songs: DataFrame,
     return load_id
 
 
+def erase_users(wh: Warehouse, cancelled: DataFrame) -> DataFrame:
+    """Remove the rows of the users in ``cancelled`` (userId) from every table with user data.
+
+    Staging comes last: if the run stops, the users can still be found there.
+    """
+    ensure_checkpoint_dir(wh.spark)
+    users = cancelled.where("userId IS NOT NULL").select("userId").distinct().checkpoint()
+    rows = [(STAGING_NAMES.get(spec.name, spec.name), *wh.delete(spec, users, "userId")) for spec in (SONGPLAYS, USERS, EVENT_STG)]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
+
+
 def table_sizes(wh: Warehouse, specs=ALL_TABLES) -> DataFrame:
     """Total rows per table now, with staging tables under their report names."""
     return wh.row_counts(list(specs), [STAGING_NAMES.get(s.name, s.name) for s in specs])

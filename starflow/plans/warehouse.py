@@ -178,7 +178,10 @@ class Warehouse:
         out = df.select(*spec.columns)
         if guard and spec.required:
             out = require_not_null(out, spec.required, spec.name)
-        out = out.withColumn(LOAD_COLUMN, F.lit(load_id))
+        return self._replace(out.withColumn(LOAD_COLUMN, F.lit(load_id)), spec)
+
+    def _replace(self, out: DataFrame, spec: TableSpec) -> dict:
+        """Store rows in the table's layout, replacing the partitions they belong to."""
         lay = spec.layout
         # Bucketed tables rebalance on the bucket column: rows of one bucket
         # go to one task, so each bucket gets one file per load, and adaptive
@@ -197,6 +200,31 @@ class Warehouse:
         overwrite_partitions(out.select(*table_cols).observe(seen, *metrics), self.name(spec))
         return seen.get
 
+    def delete(self, spec: TableSpec, doomed: DataFrame, column: str) -> tuple[int, int]:
+        """Remove every row whose ``column`` is in ``doomed``: (rows removed, rows left).
+
+        Only partitions that hold such rows are written again, so no stored file
+        keeps them. A partition of which nothing is left is dropped. If the job
+        stops, running it again removes the rest.
+        """
+        rows = self.spark.table(self.name(spec))
+        parts = ([spec.layout.partition_by] if spec.layout.partition_by else []) + [LOAD_COLUMN]
+        doomed = doomed.select(column).distinct()
+        hit = rows.join(doomed, column, "left_semi").groupBy(*parts).agg(F.count(F.lit(1)).alias("hit"))
+        sizes = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("n"))
+        counts = sizes.join(hit, parts, "left").collect()    # one row per partition
+        touched = [r for r in counts if r["hit"]]
+        rest = [r for r in touched if r["hit"] < r["n"]]
+        if rest:
+            keys = self.spark.createDataFrame([tuple(r[p] for p in parts) for r in rest], sizes.select(*parts).schema)
+            self._replace(rows.join(F.broadcast(keys), parts, "left_semi").join(doomed, column, "left_anti"), spec)
+        for r in touched:
+            if r["hit"] == r["n"]:
+                place = ", ".join(f"`{p}` = '{r[p]}'" for p in parts)
+                self.spark.sql(f"ALTER TABLE {self.name(spec)} DROP IF EXISTS PARTITION ({place})")
+        removed = sum(r["hit"] for r in touched)
+        return removed, sum(r["n"] for r in counts) - removed
+
     def count(self, spec: TableSpec, load_id: str | None = None) -> int:
         return self.read(spec, load_id).count()
 

@@ -90,6 +90,13 @@ TIME = TableSpec("time", _struct(
     key=("startTime",), required=("startTime",),
     layout=Layout(partition_by="year", sort_by="startTime"))
 
+#: The fact with one row per play; plays without a user are kept, so it is not bucketed by user.
+RESOLVED_PLAYS = TableSpec("resolved_plays", _struct(
+    ("sessionId", L), ("itemInSession", I), ("startTime", TS), ("userId", L), ("level", S),
+    ("songId", S), ("artistId", S), ("location", S), ("userAgent", S), ("match", S)),
+    key=("sessionId", "itemInSession"), required=("sessionId", "itemInSession"),
+    layout=Layout(sort_by="startTime"))
+
 STAGING_TABLES = (EVENT_STG, SONG_STG)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES

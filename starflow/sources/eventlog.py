@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starflow.functions.values import coerce_frame
 from starflow.schemas import EVENT_STG
@@ -89,7 +90,8 @@ def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
 
     Separate projections, so each step reads the previous one's columns:
     the line is parsed once, its 18 mapped values are extracted once, and
-    the typing rules then work on plain strings.
+    the typing rules then work on plain strings. User ids must fit 32 bits,
+    although their column is wider.
     """
     if len(paths) != len(EVENT_STG.columns):
         raise ManifestError(f"{len(paths)} paths for {len(EVENT_STG.columns)} columns")
@@ -101,7 +103,7 @@ def parse_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
           for i, p in enumerate(paths)])
     typed = coerce_frame(texts, keep + ["_single"],
                          {f.name: F.col(f"_t{i}") for i, f in enumerate(EVENT_STG.schema.fields)},
-                         EVENT_STG.schema)
+                         EVENT_STG.schema, within={"userId": T.IntegerType()})
     body = F.col("body")
     reason = (F.when(F.trim(body, F.lit(" \t\r\n")) == "", F.lit("empty"))
               .when(~F.col("_single"), F.lit("malformed"))

@@ -71,7 +71,8 @@ def line_reason(body):
     if obj is None:
         return "malformed"
     for f in EVENT_STG.schema.fields:
-        if not value_ok(obj.get(f.name), f.dataType.simpleString()):
+        kind = "int" if f.name == "userId" else f.dataType.simpleString()   # 32 bits, in a wider column
+        if not value_ok(obj.get(f.name), kind):
             return "bad_value"
     return None
 
