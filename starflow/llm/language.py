@@ -11,8 +11,8 @@ lanes of LANE letters, all lanes of a batch at the same time, so each lane
 begins a phrase of its own; this adds the same small number of phrases for every
 language. No text is cut short.
 
-Samples hold at most ``sample_letters`` letters per language, drawn from documents
-in the order of a hash. Texts that are null or have no letter get ``und`` and the
+Samples hold at most ``sample_letters`` letters per language, drawn in the order of a
+hash from pieces of all its texts; copies count once. Texts that are null or have no letter get ``und`` and the
 score 0, as does every text when nothing is labelled. Ties go to the first
 language in order. The score is the winner's share in a softmax over phrases
 per letter.
@@ -29,9 +29,11 @@ from pyspark.sql import functions as F
 
 LANE = 256
 BATCH_LETTERS = 4_000_000
-LETTERS = 62
-#: Characters that one labelled document gives to a sample.
-PART = 2_000
+#: The commonest letters have a code each. All others are spelled with digits, so that every letter of the samples is told apart.
+LETTERS, DIGITS = 46, 16
+UNUSED = 255
+#: Training texts are cut into pieces of this many characters; all pieces of all texts can be drawn.
+PIECE = 2_000
 SHARPNESS = 40.0
 UNKNOWN = "und"
 
@@ -81,22 +83,33 @@ def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
 
 
 def _letter_codes(samples: list[str]) -> np.ndarray:
-    """A code per code point: 0 for separators, 1 for rare letters, then the commonest letters."""
-    codes = np.zeros(0x110000, dtype=np.uint8)
-    known = [chr(c) for c in range(0x30000) if chr(c).isalpha()]
-    codes[[ord(c) for c in known]] = 1
+    """A row of codes per code point: 0 for separators, 1 for letters in no sample, else a letter's own code or digits."""
     counts = pd.Series(list("".join(samples).lower())).value_counts()
-    common = sorted(counts.index, key=lambda c: (-counts[c], c))
-    for code, letter in enumerate([c for c in common if c.isalpha()][:LETTERS], 2):
-        codes[ord(letter)] = code
-    for letter in known:
-        codes[ord(letter)] = codes[ord(letter.lower()[0])] or 1
+    letters = [c for c in sorted(counts.index, key=lambda c: (-counts[c], c)) if c.isalpha()]
+    width = 1
+    while DIGITS ** width < len(letters) - LETTERS:
+        width += 1
+    codes = np.full((0x110000, width), UNUSED, dtype=np.uint8)
+    codes[:, 0] = 0
+    for rank, letter in enumerate(letters):
+        rare = rank - LETTERS
+        codes[ord(letter)] = ([rank + 2] + [UNUSED] * (width - 1) if rare < 0
+                              else [LETTERS + 2 + rare // DIGITS ** i % DIGITS for i in reversed(range(width))])
+    for letter in filter(str.isalpha, map(chr, range(0x34000))):
+        point, lower = ord(letter), ord(letter.lower()[0])
+        if codes[point, 0] == 0:
+            codes[point] = codes[lower]
+            codes[point, 0] = codes[lower, 0] or 1
     return codes
 
 
 def _coded(text: str, codes: np.ndarray) -> np.ndarray:
     """Codes of a text's letters, with one separator before and after each word."""
-    out = codes[np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), dtype=np.uint32)]
+    points = np.frombuffer(f" {text} ".encode("utf-32-le", "replace"), dtype=np.uint32)
+    out = codes[points, 0]
+    if out.max() > LETTERS + 1:  # some letters are spelled
+        out = codes[points].ravel()
+        out = out[out != UNUSED]
     return out[np.concatenate([[True], (out[1:] != 0) | (out[:-1] != 0)])]
 
 
@@ -104,7 +117,7 @@ def learn(samples: dict[str, str]) -> Parser:
     """A parser for the languages that name the sample texts."""
     languages = sorted(samples)
     codes = _letter_codes(list(samples.values()))
-    width, tables, roots, start = LETTERS + 2, [], [], 0
+    width, tables, roots, start = LETTERS + DIGITS + 2, [], [], 0
     for language in languages:
         states = suffix_automaton(_coded(samples[language], codes).tolist())
         table = np.full((len(states), width), -1, dtype=np.int64)
@@ -161,12 +174,15 @@ def identify(parser: Parser, texts: list[str | None]) -> tuple[list[str], np.nda
 def identify_languages(docs: DataFrame, labelled: DataFrame, sample_letters: int = 60_000) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``docs``, learned from ``labelled`` (text, lang)."""
     spark = docs.sparkSession
-    known = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
-    # Texts with the smallest hashes are enough: their share is set by the language's size.
-    sizes = known.groupBy("lang").agg(F.sum(F.least(F.length("text"), F.lit(PART))).alias("letters"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    drawn = (known.join(F.broadcast(sizes), "lang").where(draw <= 3.0 * sample_letters / F.col("letters"))
-             .select("lang", F.xxhash64("text").alias("draw"), F.substring("text", 1, PART).alias("part")))
+    known = labelled.where("lang is not null and length(text) > 0")
+    starts = F.sequence(F.lit(1), F.length("text"), F.lit(PIECE))
+    pieces = known.select("lang", F.explode(F.transform(starts, lambda i: F.substr("text", i, F.lit(PIECE)))).alias("piece"))
+    # The pieces with the smallest hashes are enough. Copies share a hash and count once, so that none crowd out the others.
+    hashed = F.xxhash64("piece")
+    sizes = pieces.groupBy("lang").agg(F.approx_count_distinct(hashed).alias("pieces"))
+    wanted = 3.0 * sample_letters / PIECE
+    drawn = (pieces.join(F.broadcast(sizes), "lang").where(F.pmod(hashed, F.lit(1 << 40)) / F.lit(float(1 << 40)) <= wanted / F.col("pieces"))
+             .select("lang", hashed.alias("draw"), F.col("piece").alias("part")).distinct())
     samples: dict[str, str] = {}
     for row in drawn.orderBy("lang", "draw", "part").collect():
         held = samples.get(row["lang"], "")

@@ -48,7 +48,8 @@ MARKED = re.compile(
     r"(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|nav\w*|menu|breadcrumbs?"
     r"|sidebar|side|footer|masthead|site-header|page-header|comments?|disqus|replies|reader-comments|share|social|related|newsletter"
     r"|subscribe|signup|login|search|widget|pagination|pager|toolbar|complementary|contentinfo|navigation|comment)"
-    r"(?:[_-](?:bar|box|list|menu|links|buttons|banner|form|widget))?(?!\S)", re.IGNORECASE)
+    r"(?:[_-](?:bar|box|list|menu|links|buttons|banner|form|widget|section|area|posts?|articles?|left|right|top|bottom|container|wrapper|wrap"
+    r"|block|inner|slot|unit|signup|icons|items?|panel|thread|\d+))*(?!\S)", re.IGNORECASE)
 INSIDE = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 #: A head; where its end tag is left out, it ends before the first element that cannot stand in it.
 IN_HEAD = "|".join(rf"<{name}\b{INSIDE}>.*?</{name}\s*>" for name in ("title", "style", "script", "noscript", "template"))
@@ -66,7 +67,8 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     """(container path, text, letters outside links) of every block outside the page's surroundings."""
     blocks, parts = [], []
     stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, whether it is surroundings
-    at, plain, in_link, muted = 0, 0, False, ""
+    at, plain, in_link = 0, 0, False
+    muted, deep = "", 0  # the marked part of a line, and how many of its kind are open in it
 
     def finish() -> None:
         nonlocal parts, plain, muted
@@ -92,7 +94,11 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
         marked = name not in MAIN and any(MARKED.search(v) for v in marks.values())
         if name not in BLOCKS:
             # A marked part of a line, such as an advert in a span, is left out of its block.
-            muted = "" if closing and name == muted else muted or (name if marked else "")
+            if not muted and marked:
+                muted, deep = name, 0
+            if name == muted:
+                deep += -1 if closing else 1
+                muted = muted if deep else ""
             continue
         finish()
         if closing:

@@ -10,7 +10,8 @@ whole corpus.
 
 Sizes are counted in characters of text. A null source is a source of its own.
 Sources without text keep their rows out of the mix, as do sources whose
-weight is missing, zero or negative. Repeated rows draw the same count.
+weight is missing, zero or negative. Repeated rows draw the same count. An empty
+table gives an empty mix. Texts are only measured and hashed, however long they are.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.llm.storage import stored
+from starflow.llm.quality import log_factorial
+from starflow.llm.storage import packed, stored
 
 BROADCAST_SOURCES = 50_000
 
@@ -34,17 +36,20 @@ def tempered_weights(sizes: DataFrame, power: float = 0.5) -> DataFrame:
 
 
 def repetition_rates(sizes: DataFrame, weights: DataFrame, output_share: float = 1.0) -> DataFrame:
-    """(source, rate, steps): mean copies per document, and the distribution function at 0, 1, 2, ..."""
+    """(source, rate, least, steps): mean copies per document, and the distribution function at least, least + 1, ..."""
     wanted = weights.where("weight > 0").select(F.col("source").alias("_source"), "weight")
     both = sizes.where("size > 0").join(wanted, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     totals = both.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
     rates = both.crossJoin(F.broadcast(totals)).select(
         "source", (output_share * F.col("all_size") * F.col("weight") / F.col("all_weight") / F.col("size")).alias("rate"))
-    # Beyond twelve standard deviations and twenty copies the chance is below 1e-16.
-    last = F.ceil(F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int")
-    term = lambda s, k: F.when(k == 0, F.exp(-F.col("rate"))).otherwise(s["term"] * F.col("rate") / k)
+    # Beyond twelve standard deviations and twenty copies to either side the chance is below 1e-16.
+    reach = 12 * F.sqrt("rate") + 20
+    rates = rates.withColumn("least", F.greatest(F.lit(0), F.floor(F.col("rate") - reach)).cast("int"))
+    last, least = F.ceil(F.col("rate") + reach).cast("int"), F.col("least")
+    first = F.exp(least * F.log("rate") - F.col("rate") - log_factorial(least))
+    term = lambda s, k: F.when(k == least, first).otherwise(s["term"] * F.col("rate") / k)
     steps = F.aggregate(
-        F.sequence(F.lit(0), last),
+        F.sequence(least, last),
         F.struct(F.lit(0.0).alias("term"), F.lit(0.0).alias("sum"), F.array().cast("array<double>").alias("steps")),
         lambda s, k: F.struct(term(s, k).alias("term"), (s["sum"] + term(s, k)).alias("sum"),
                               F.concat(s["steps"], F.array(s["sum"] + term(s, k))).alias("steps")))
@@ -52,17 +57,20 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame, output_share: float =
 
 
 def replicate(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
-    """Copies of the rows of ``docs`` in random order, with ``copy`` counted from 1."""
+    """Copies of the rows of ``docs`` in random order, with ``copy`` counted from 1.
+
+    Rows that have a column ``copy`` of their own keep it, and the count is left out.
+    """
     rates = stored(rates.withColumnRenamed("source", "_source"), "rates")
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(1 << 53))
-    counted = (docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-               .withColumn("_copies", F.size(F.filter("steps", lambda p: p <= drawn))).where("_copies > 0"))
-    copies = counted.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("copy"))
+    counted = (packed(docs, "doc_id", "text", "source").join(rates, F.col("source").eqNullSafe(F.col("_source")))
+               .withColumn("copies", F.col("least") + F.size(F.filter("steps", lambda p: p <= drawn))).where("copies > 0"))
+    copies = counted.select("row", "doc_id", "text", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "doc_id", "text", "copy")
-    return (copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
-            .select(*docs.columns, "copy"))
+    return (copies.select("row", "copy", place.alias("place")).repartition("place").sortWithinPartitions("place")
+            .select("row.*", *[] if "copy" in docs.columns else ["copy"]))
 
 
 def mix(docs: DataFrame, power: float = 0.5, seed: int = 0) -> DataFrame:

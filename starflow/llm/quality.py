@@ -126,7 +126,7 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
-def _log_factorial(n: Column) -> Column:
+def log_factorial(n: Column) -> Column:
     x = n.cast("double")
     series = (x * F.log(x) - x + 0.5 * F.log(2 * F.pi() * x)
               + 1 / (12 * x) - 1 / (360 * x ** 3) + 1 / (1260 * x ** 5))
@@ -139,7 +139,7 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     Summed downwards from k, where each term is smaller than the one before.
     Terms more than ten standard deviations below k are under 1e-20 of the sum.
     """
-    top = (_log_factorial(n) - _log_factorial(k) - _log_factorial(n - k)
+    top = (log_factorial(n) - log_factorial(k) - log_factorial(n - k)
            + k * F.log(F.lit(p)) + (n - k) * F.log(F.lit(1 - p)))
     terms = F.least(k, F.ceil(10 * F.sqrt(n * p) + 50)).cast("int")
     total = F.aggregate(
