@@ -34,7 +34,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE_RUN = re.compile(f" [{SPACE}]|[{SPACE}] ")
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 CACHED_WORDS, CACHED_PIECES = 800_000, 400_000
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 SHIFT = 20
 
 
