@@ -16,6 +16,7 @@ from starflow.operators import approx as _x
 from starflow.operators import audience as _d
 from starflow.operators import audits as _q
 from starflow.operators import concurrency as _c
+from starflow.operators import cooccurrence as _o
 from starflow.operators import facts as _f
 from starflow.operators import models as _m
 from starflow.operators import recommend as _r
@@ -380,6 +381,9 @@ def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 peak_concurrent_plays = _events_job(_c.peak_concurrent_plays)
+song_pairs_in_sessions = _events_job(_o.song_pairs_in_sessions)
+artist_colisten_components = _events_job(_o.artist_colisten_components)
+artist_colisten_rank = _events_job(_o.artist_colisten_rank)
 
 
 def trace_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
