@@ -8,38 +8,33 @@ that the two texts have in common.
 
 Equal texts have equal fingerprints. Null texts count as empty; the empty text
 has an empty fingerprint, which is like itself (1) and unlike all others (0).
+Long texts are parsed to their end; empty tables give empty results.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starflow.llm.shingles import FACTOR, INVERSE, mix, powers
 
 HASHES = 64
-NULL_ID = -(1 << 63)
 
 
-def parse(text: str, phrases: dict[str, None], begun: str = "") -> str:
-    """Add the phrases of ``text`` to ``phrases``, in order; return the phrase that its end leaves unfinished.
-
-    Parsing goes on from an earlier part whose unfinished phrase is ``begun``.
-    """
-    phrase = begun
+def parse(text: str, phrases: dict[str, None]) -> None:
+    """Add the phrases of ``text`` to ``phrases``, in order; what its end leaves unfinished is no phrase."""
+    phrase = ""
     for letter in text:
         phrase += letter
         if phrase not in phrases:
             phrases[phrase] = None
             phrase = ""
-    return phrase
 
 
 class Hasher:
@@ -78,17 +73,45 @@ def hexed(fingerprint: np.ndarray) -> str:
     return fingerprint.astype(">u4").tobytes().hex()
 
 
-def fingerprint(text: str | None, hasher: Hasher | None = None) -> np.ndarray:
+def common_start(a: str, b: str) -> int:
+    """How many characters two texts have in common at their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+class Parsed:
+    """A text's phrases and fingerprint."""
+
+    def __init__(self, text: str, hasher: Hasher):
+        self.text, self.hasher, self.phrases = text, hasher, {}
+        parse(text, self.phrases)
+        self.hashes = hasher(text, self.phrases)
+        self.fingerprint = smallest(self.hashes)
+
+    def version(self, text: str) -> np.ndarray:
+        """Fingerprint of another version of the text; the phrases of a common start are not parsed again."""
+        ends = np.cumsum([0, *map(len, self.phrases)])
+        n = int(np.searchsorted(ends, common_start(self.text, text), "right")) - 1
+        phrases, rest = dict.fromkeys(islice(self.phrases, n)), text[ends[n]:]
+        parse(rest, phrases)
+        return smallest(np.concatenate([self.hashes[:n], self.hasher(rest, islice(phrases, n, None))]))
+
+
+def fingerprint(text: str | None) -> np.ndarray:
     """The smallest phrase hashes of a text."""
-    phrases: dict[str, None] = {}
-    parse(text or "", phrases)
-    return smallest((hasher or Hasher())(text or "", phrases))
+    return Parsed(text or "", Hasher()).fingerprint
 
 
 def fingerprints(texts: pd.Series) -> pd.Series:
     """Fingerprints of texts in hexadecimal digits."""
     hasher = Hasher()
-    return pd.Series([hexed(fingerprint(t, hasher)) for t in texts], dtype=object)
+    return pd.Series([hexed(Parsed(t or "", hasher).fingerprint) for t in texts], dtype=object)
 
 
 def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -96,66 +119,27 @@ def add_fingerprints(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("fingerprint", F.pandas_udf(fingerprints, StringType())(text))
 
 
-def _beside_next(docs: DataFrame) -> DataFrame:
-    """Rows (block, guest, doc_id, text), sorted so that each row is followed by the next smaller id.
+COMPARED = "fingerprint string, version_fingerprint string, near_version double, near_other double"
 
-    Ids are cut into blocks of about equal size, so that texts are shuffled once.
-    The first row of each block is also sent to the end of the block before it
-    as a guest, that of the first block to the last block.
-    """
-    keyed = docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(NULL_ID)).alias("key"))
-    blocks = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = sorted(set(keyed.select("key").approxQuantile("key", [i / blocks for i in range(1, blocks)], 0.1 / blocks)))
-    block = F.size(F.filter(F.lit(cuts), lambda c: c > F.col("key"))) if cuts else F.lit(0)
-    first = keyed.select("key", block.alias("block")).groupBy("block").agg(F.max("key").alias("key")).orderBy("block").collect()
-    if not first:
-        return keyed.select(F.lit(0).alias("block"), F.lit(False).alias("guest"), "doc_id", "text")
-    before = [r["block"] for r in first[-1:] + first[:-1]]
-    host = F.get(F.lit(before), (F.array_position(F.lit([r["key"] for r in first]), F.col("key")) - 1).cast("int"))
-    places = F.filter(F.array(F.struct(block.alias("block"), F.lit(False).alias("guest")),
-                              F.struct(host.alias("block"), F.lit(True).alias("guest"))), lambda p: p["block"].isNotNull())
-    return (keyed.select(F.inline(places), "doc_id", "text").repartition("block")
-            .sortWithinPartitions("block", "guest", F.desc("doc_id"), "text"))
-
-
-def _compare_edited(batches):
-    """Fingerprint each text and its edited form; a row's result is complete when the next row is read."""
-    hasher, held = Hasher(), None
+
+def _compared(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    hasher = Hasher()
+    after = Parsed("", hasher)
     for batch in batches:
         out = []
-        for block, guest, doc_id, text in batch[["block", "guest", "doc_id", "text"]].itertuples(index=False):
-            text = text or ""
-            n = len(text)
-            kept = n - n // 3
-            phrases: dict[str, None] = {}
-            begun = parse(text[:kept], phrases)
-            shared, whole = len(phrases), phrases.copy()
-            parse(text[kept:], whole, begun)
-            hashes = hasher(text, whole)
-            print_ = smallest(hashes)
-            if held is not None and held["block"] == block:
-                edited = held["text"][:held["kept"]] + text[:len(held["text"]) - held["kept"]]
-                known = held["phrases"]
-                shared_count = len(known)
-                parse(edited[held["kept"]:], known, held["begun"])
-                moved = hasher(edited[held["kept"] - len(held["begun"]):], islice(known, shared_count, None))
-                edited_print = smallest(np.concatenate([held["hashes"], moved]))
-                out.append((held["doc_id"], len(held["text"]), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(),
-                            hexed(held["print"]), hexed(edited_print),
-                            likeness(held["print"], edited_print), likeness(held["print"], print_)))
-            held = None if guest else {"block": block, "doc_id": doc_id, "text": text, "kept": kept, "begun": begun,
-                                       "phrases": phrases, "hashes": hashes[:shared], "print": print_}
-        yield pd.DataFrame(out, columns=RESULT)
-
-
-RESULT = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-
-
-def edit_report(spark, tables: str) -> DataFrame:
-    """How alike each document is to itself after an edit, and to the next document by descending id.
-
-    The edit replaces the last third of the characters by the start of the next document.
+        for text, version, other in zip(*batch, strict=True):
+            # where rows are in order, the other text is often that of the next row
+            now = after if after.text == (text or "") else Parsed(text or "", hasher)
+            after = Parsed(other or "", hasher)
+            changed = now.version(version or "")
+            out.append((hexed(now.fingerprint), hexed(changed), likeness(now.fingerprint, changed),
+                        likeness(now.fingerprint, after.fingerprint)))
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in COMPARED.split(", ")])
+
+
+def compared(text: str, version: str, other: str) -> Column:
+    """Fingerprints of a text and another version of it, and the text's likeness to that version and to an ``other`` text.
+
+    The arguments name columns; the result is a struct with the fields of ``COMPARED``.
     """
-    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    types = ["long", "long", "string", "string", "string", "double", "double"]
-    return _beside_next(docs).mapInPandas(_compare_edited, ", ".join(map(" ".join, zip(RESULT, types, strict=True))))
+    return F.pandas_udf(_compared, COMPARED)(text, version, other)

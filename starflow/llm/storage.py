@@ -1,22 +1,13 @@
-"""Intermediate tables that outlive a lost executor."""
+"""Intermediate tables that outlive a lost executor, and rows kept whole beside a filter's columns."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starflow.session import new_location
+from starflow.session import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once to the shared scratch folder and read it back.
-
-    Later steps then start from files instead of recomputing the lineage, and
-    a lost executor costs only its own tasks.
-    """
-    path = new_location(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["packed", "stored"]
 
 
 def packed(docs: DataFrame, *columns: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Corpus operators against plain Python versions, on small rows made up for the tests."""
 
-import hashlib
 import itertools
 import os
 import re
@@ -12,7 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from starflow.llm import bpe, language, licences, mainhtml, mixing, neardup, phrases, quality, toxicity, urlfilter
-from starflow.llm.components import components
+from starflow.operators.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, copy int, _x int"
 WORDS = "river stone light garden winter bridge silver morning quiet harbour lantern meadow copper island thunder".split()
@@ -173,18 +172,30 @@ def test_url_verdicts(spark):
     assert urlfilter.judge_urls(pages.limit(0), urlfilter.SECTION_RULES, names).count() == 0
 
 
-def test_edited_texts_and_fingerprints(spark):
-    texts = [*ODD, "tail"]
-    out = phrases._beside_next(spark.createDataFrame(rows(texts), SCHEMA)).mapInPandas(
-        phrases._compare_edited, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
-    got = {r.doc_id: r for r in out.collect()}
-    assert len(got) == len(texts)
-    for i, text in enumerate(texts):
-        text, following = text or "", texts[i - 1] or ""
-        edited = text[:len(text) - len(text) // 3] + following[:len(text) // 3]
-        assert got[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert got[i].fingerprint == phrases.hexed(phrases.fingerprint(text)) and got[i].edited_fingerprint == phrases.hexed(phrases.fingerprint(edited))
-    assert got[9].near_next == 1.0
+def plain_phrases(text):
+    found, begin = [], 0
+    for end in range(1, len(text) + 1):
+        if text[begin:end] not in found:
+            found.append(text[begin:end])
+            begin = end
+    return set(found)
+
+
+def test_fingerprints_of_versions(spark):
+    texts = [t and t[:3000] for t in ODD] + ["tail", "the cat sat on the mat and the dog sat on the cat"]
+    made = [(t, (t or "")[:len(t or "") * 2 // 3] + "changed at the end", texts[i - 1]) for i, t in enumerate(texts)]
+    made += [(t, t, t) for t in texts]
+    df = spark.createDataFrame(made, "text string, version string, other string")
+    for r in df.select("*", phrases.compared("text", "version", "other").alias("p")).select("*", "p.*").collect():
+        assert r.fingerprint == phrases.hexed(phrases.fingerprint(r.text))
+        assert r.version_fingerprint == phrases.hexed(phrases.fingerprint(r.version))
+        a = plain_phrases(r.text or "")
+        for near, text in ((r.near_version, r.version), (r.near_other, r.other)):
+            b = plain_phrases(text or "")
+            share = len(a & b) / len(a | b) if a | b else 1.0
+            # few phrases are compared completely, many by their smallest hashes
+            assert near == pytest.approx(share, abs=1e-9 if len(a | b) <= phrases.HASHES else 0.3)
+    assert df.limit(0).select(phrases.compared("text", "version", "other")).count() == 0
 
 
 def test_language_of_held_out_text():
