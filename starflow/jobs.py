@@ -184,7 +184,7 @@ def continue_songplay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "keys")
     for batch in (events.where(F.col("ts") < cut), events.where(~(F.col("ts") < cut))):
         load_id = new_load_id()
-        facts = with_surrogate_key(star.songplays(batch, songs), "songplayId",
+        facts = with_surrogate_key(wh.arranged(star.songplays(batch, songs), SONGPLAYS), "songplayId",
                                    P.next_key(wh, load_id) if wh.exists(SONGPLAYS) else 1)
         P.guarded_write(wh, facts, SONGPLAYS, load_id)
     return wh.read(SONGPLAYS)

@@ -24,7 +24,8 @@ def with_surrogate_key(df: DataFrame, name: str, base: int | Column = 1) -> Data
     index in the upper bits), so keys are unique across the whole job with
     no global sort, no single-task window and no extra shuffle. Keys are not
     dense. Passing ``base`` = current maximum + 1 keeps keys growing across
-    appends (single writer per table).
+    appends (single writer per table). Number rows after the last
+    shuffle before a write, or a task that runs again may repeat keys.
     """
     base_col = base if isinstance(base, Column) else F.lit(base).cast("bigint")
     return df.select((F.monotonically_increasing_id() + base_col).alias(name), *df.columns)

@@ -65,7 +65,7 @@ def _add_new_rows(wh: Warehouse, builds: dict, staged: DataFrame, load_id: str)
 
 
 def _add_facts(wh: Warehouse, events: DataFrame, songs: DataFrame, load_id: str) -> None:
-    facts = with_surrogate_key(star.songplays(events, songs), "songplayId", P.next_key(wh, load_id))
+    facts = with_surrogate_key(wh.arranged(star.songplays(events, songs), SONGPLAYS), "songplayId", P.next_key(wh, load_id))
     P.guarded_write(wh, facts, SONGPLAYS, load_id)
 
 

@@ -162,7 +162,7 @@ def build_table(wh: Warehouse, spec: TableSpec, events: DataFrame, songs: DataFr
                 load_id: str) -> DataFrame:
     """The rows one star table gains from the given staging rows."""
     if spec is SONGPLAYS:
-        return with_surrogate_key(star.songplays(events, songs), "songplayId",
+        return with_surrogate_key(wh.arranged(star.songplays(events, songs), SONGPLAYS), "songplayId",
                                   next_key(wh, load_id))
     if spec is USERS:
         return star.users(events)

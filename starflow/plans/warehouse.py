@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.operators.keys import require_not_null
-from starflow.schemas import ALL_TABLES, TableSpec
+from starflow.schemas import ALL_TABLES, SONGPLAYS, TableSpec
 from starflow.session import new_location
 
 LOAD_COLUMN = "load_id"
@@ -172,23 +172,33 @@ class Warehouse:
         violation aborts it and the table keeps what it had. Returns the
         rows written (and the largest key for a keyed fact), observed while
         writing, so no second pass reads the data back.
+
+        Facts come ``arranged``: they are numbered after that shuffle, so that a
+        task run again cannot give a key twice.
         """
         if not self.exists(spec):
             self.create(spec)
         out = df.select(*spec.columns)
         if guard and spec.required:
             out = require_not_null(out, spec.required, spec.name)
+        if spec is not SONGPLAYS:
+            out = self.arranged(out, spec)
         return self._replace(out.withColumn(LOAD_COLUMN, F.lit(load_id)), spec)
 
+    def arranged(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows dealt to tasks as the table stores them.
+
+        Rows of one bucket go to one task, so each bucket gets one file per
+        load, and adaptive execution splits a bucket that a hot key makes too
+        large. Tables without buckets are written straight from their producing
+        stage.
+        """
+        lay = spec.layout
+        return rows.hint("rebalance", self.buckets or lay.buckets, lay.bucket_by) if lay.bucket_by else rows
+
     def _replace(self, out: DataFrame, spec: TableSpec) -> dict:
         """Store rows in the table's layout, replacing the partitions they belong to."""
         lay = spec.layout
-        # Bucketed tables rebalance on the bucket column: rows of one bucket
-        # go to one task, so each bucket gets one file per load, and adaptive
-        # execution splits a bucket that a hot key makes too large. Other
-        # tables are written straight from their producing stage.
-        if lay.bucket_by:
-            out = out.hint("rebalance", self.buckets or lay.buckets, lay.bucket_by)
         if lay.sort_by and not lay.bucket_by:
             keys = ([lay.partition_by] if lay.partition_by else []) + [lay.sort_by]
             out = out.sortWithinPartitions(*keys)
@@ -217,7 +227,8 @@ class Warehouse:
         rest = [r for r in touched if r["hit"] < r["n"]]
         if rest:
             keys = self.spark.createDataFrame([tuple(r[p] for p in parts) for r in rest], sizes.select(*parts).schema)
-            self._replace(rows.join(F.broadcast(keys), parts, "left_semi").join(doomed, column, "left_anti"), spec)
+            kept = rows.join(F.broadcast(keys), parts, "left_semi").join(doomed, column, "left_anti")
+            self._replace(self.arranged(kept, spec), spec)
         for r in touched:
             if r["hit"] == r["n"]:
                 place = ", ".join(f"`{p}` = '{r[p]}'" for p in parts)

@@ -147,7 +147,7 @@ def stream_songplays(events: DataFrame, songs: DataFrame, run_: StreamRun,
 
     def batch(df: DataFrame, batch_id: int) -> None:
         load = run_.load_id(batch_id)
-        facts = with_surrogate_key(star.songplays(df, songs), "songplayId", P.next_key(wh, load))
+        facts = with_surrogate_key(wh.arranged(star.songplays(df, songs), SONGPLAYS), "songplayId", P.next_key(wh, load))
         P.guarded_write(wh, facts, SONGPLAYS, load)
 
     return run(events.writeStream.foreachBatch(batch), run_, available_now)
