@@ -19,6 +19,7 @@ from starflow.operators import concurrency as _c
 from starflow.operators import cooccurrence as _o
 from starflow.operators import facts as _f
 from starflow.operators import models as _m
+from starflow.operators import overlaps as _l
 from starflow.operators import recommend as _r
 from starflow.operators import resolve as _v
 from starflow.operators import sessions as _s
@@ -27,10 +28,12 @@ from starflow.operators import tracing as _t
 from starflow.operators import upserts as _u
 from starflow.operators.analytics import unique_events
 from starflow.operators.keys import with_surrogate_key
+from starflow.plans import deliveries as _p
 from starflow.plans import incremental as I
+from starflow.plans import keyed as _k
 from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse, new_load_id
-from starflow.schemas import (ARTISTS, EVENT_STG, RESOLVED_PLAYS, SONG_STG, SONGPLAYS, SONGS, STAR_TABLES,
+from starflow.schemas import (ARTISTS, EVENT_STG, PLAY_REVISIONS, RESOLVED_PLAYS, SONG_STG, SONGPLAYS, SONGS, STAR_TABLES,
                               TIME, USERS)
 from starflow.sources import eventlog
 from starflow.sources import tables as src
@@ -41,9 +44,16 @@ def _staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return src.event_stg(spark, data_dir), src.song_stg(spark, data_dir)
 
 
+def _warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
+    """A new warehouse whose songs and facts get buckets to fit the input tables that they come from."""
+    sources = {SONGS: ("song_stg", "song_files")}
+    return Warehouse.fresh(spark, label, expected_bytes=lambda spec: max(
+        src.table_bytes(spark, data_dir, name) for name in sources.get(spec, ("event_stg", "log_lines"))))
+
+
 def _build_and_store(spark, data_dir, spec, label) -> DataFrame:
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, label)
+    wh = _warehouse(spark, data_dir, label)
     load_id = new_load_id()
     P.guarded_write(wh, P.build_table(wh, spec, events, songs, load_id), spec, load_id)
     return wh.read(spec)
@@ -83,7 +93,7 @@ def load_event_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A bad line fails the load, which appends nothing: staging stays empty.
     """
-    wh = Warehouse.fresh(spark, "evload")
+    wh = _warehouse(spark, data_dir, "evload")
     wh.create(EVENT_STG)
     try:
         P.load_event_log(wh, src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir))
@@ -93,7 +103,7 @@ def load_event_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_song_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "songload")
+    wh = _warehouse(spark, data_dir, "songload")
     wh.create(SONG_STG)
     try:
         P.load_song_files(wh, src.song_files(spark, data_dir))
@@ -104,13 +114,13 @@ def load_song_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_event_staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tolerant load; returns the quarantined lines with their reasons."""
-    wh = Warehouse.fresh(spark, "evquar")
+    wh = _warehouse(spark, data_dir, "evquar")
     P.load_event_log_tolerant(wh, src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir))
     return P.quarantine(wh, P.EVENT_QUARANTINE)
 
 
 def load_song_staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "songquar")
+    wh = _warehouse(spark, data_dir, "songquar")
     P.load_song_files_tolerant(wh, src.song_files(spark, data_dir))
     return P.quarantine(wh, P.SONG_QUARANTINE)
 
@@ -118,7 +128,7 @@ def load_song_staging_quarantine(spark: SparkSession, data_dir: str) -> DataFram
 # pipelines -------------------------------------------------------------------
 def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "populate")
+    wh = _warehouse(spark, data_dir, "populate")
     load_id = new_load_id()
     P.stage_events(wh, events, load_id)
     P.stage_songs(wh, songs, load_id)
@@ -127,7 +137,7 @@ def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole strict job; rows appended per table (none if a load fails)."""
-    wh = Warehouse.fresh(spark, "etl")
+    wh = _warehouse(spark, data_dir, "etl")
     P.reset_schema(wh)
     return P.run_etl(wh, src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir),
                      src.song_files(spark, data_dir), raise_on_error=False)
@@ -135,7 +145,7 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "twice")
+    wh = _warehouse(spark, data_dir, "twice")
     P.reset_schema(wh)
     P.run_from_staging_frames(wh, events, songs)
     P.run_from_staging_frames(wh, events, songs)
@@ -144,12 +154,12 @@ def run_etl_twice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "refresh")
+    wh = _warehouse(spark, data_dir, "refresh")
     return P.refresh(wh, events, songs)
 
 
 def run_etl_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse.fresh(spark, "etlq")
+    wh = _warehouse(spark, data_dir, "etlq")
     P.reset_schema(wh)
     return P.run_etl_tolerant(wh, src.log_lines(spark, data_dir),
                               src.log_jsonpaths(spark, data_dir), src.song_files(spark, data_dir))
@@ -158,30 +168,21 @@ def run_etl_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the star with declared layouts; describe each table."""
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "layout")
+    wh = _warehouse(spark, data_dir, "layout")
     load_id = new_load_id()
     P.stage_events(wh, events, load_id)
     P.stage_songs(wh, songs, load_id)
     P.populate_star(wh, load_id)
-    rows = []
-    for spec in STAR_TABLES:
-        lay = spec.layout
-        group = lay.bucket_by or lay.partition_by
-        rows.append(wh.read(spec).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(spec.name).alias("table_name"), "row_count",
-            F.lit(group).cast("string").alias("group_column"),
-            F.lit(lay.sort_by).alias("sort_column")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    layouts = spark.createDataFrame([(spec.name, *wh.stored_layout(spec)) for spec in STAR_TABLES],
+                                    "table_name string, group_column string, sort_column string")
+    return wh.row_counts(list(STAR_TABLES)).join(layouts, "table_name").select("table_name", "row_count", "group_column", "sort_column")
 
 
 def continue_songplay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append facts in two batches split at 2026-11-01; keys keep growing."""
     events, songs = _staging(spark, data_dir)
     cut = 1793491200000
-    wh = Warehouse.fresh(spark, "keys")
+    wh = _warehouse(spark, data_dir, "keys")
     for batch in (events.where(F.col("ts") < cut), events.where(~(F.col("ts") < cut))):
         load_id = new_load_id()
         facts = with_surrogate_key(wh.arranged(star.songplays(batch, songs), SONGPLAYS), "songplayId",
@@ -193,7 +194,7 @@ def continue_songplay_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # staging maintenance ---------------------------------------------------------
 def dedupe_event_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event staging with one row per logged event, written and read back."""
-    wh = Warehouse.fresh(spark, "dedupe")
+    wh = _warehouse(spark, data_dir, "dedupe")
     P.guarded_write(wh, unique_events(src.event_stg(spark, data_dir)), EVENT_STG, new_load_id())
     return wh.read(EVENT_STG)
 
@@ -284,7 +285,7 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     Tables are stored without the not-null guard, so rows it would stop are counted too.
     """
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "integrity")
+    wh = _warehouse(spark, data_dir, "integrity")
     load_id = new_load_id()
     for spec in STAR_TABLES:
         wh.write(P.build_table(wh, spec, events, songs, load_id), spec, load_id, guard=False)
@@ -302,7 +303,7 @@ def _store_version(wh: Warehouse, name: str, df: DataFrame) -> DataFrame:
 def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all events into the current-users table, then merge again (no-op)."""
     events = src.event_stg(spark, data_dir)
-    wh = Warehouse.fresh(spark, "usercur")
+    wh = _warehouse(spark, data_dir, "usercur")
     state = _store_version(wh, "users_current", _u.merge_users_current(None, events))
     state = _store_version(wh, "users_current", _u.merge_users_current(state, events))
     return _u.users_current_view(state)
@@ -310,7 +311,7 @@ def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     events = src.event_stg(spark, data_dir)
-    wh = Warehouse.fresh(spark, "levelhist")
+    wh = _warehouse(spark, data_dir, "levelhist")
     starts = _store_version(wh, "level_starts", _u.merge_level_history(None, events, events))
     starts = _store_version(wh, "level_starts", _u.merge_level_history(starts, events, events))
     return _u.periods_from_starts(starts)
@@ -318,7 +319,7 @@ def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_variants(spark, data_dir, label, key, cols, view):
     songs = src.song_stg(spark, data_dir)
-    wh = Warehouse.fresh(spark, label)
+    wh = _warehouse(spark, data_dir, label)
     counts = _u.variant_counts(songs, key, cols)
     state = _store_version(wh, f"{label}_counts", _u.merge_variant_counts(None, counts, key, cols))
     # Merging the same catalogue again changes nothing.
@@ -342,7 +343,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from staging, add the delivered log files, add them again (no-op)."""
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "incr")
+    wh = _warehouse(spark, data_dir, "incr")
     P.reset_schema(wh)
     P.run_from_staging_frames(wh, events, songs)
     lines, manifest = src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir)
@@ -353,7 +354,7 @@ def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from staging, then add the delivered catalogue files: rows gained and held per star table."""
-    wh = Warehouse.fresh(spark, "catalogue")
+    wh = _warehouse(spark, data_dir, "catalogue")
     P.reset_schema(wh)
     P.run_from_staging_frames(wh, *_staging(spark, data_dir))
     return I.added_rows(wh, I.add_song_files(wh, src.song_files(spark, data_dir)))
@@ -361,16 +362,38 @@ def incremental_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def erase_cancelled_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every stored row of users who cancelled: rows removed and left per table with user data."""
-    wh = Warehouse.fresh(spark, "erase")
+    wh = _warehouse(spark, data_dir, "erase")
     P.reset_schema(wh)
     P.run_from_staging_frames(wh, *_staging(spark, data_dir))
     return P.erase_users(wh, wh.read(EVENT_STG).where("page = 'Cancellation Confirmation'"))
 
 
+def withdraw_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from all delivered log files, then take back those of 2026-12-08."""
+    wh = _warehouse(spark, data_dir, "withdraw")
+    P.reset_schema(wh)
+    _p.load_deliveries(wh, src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir), src.song_stg(spark, data_dir))
+    return _p.withdraw(wh, ["2026-12-08"])
+
+
+def daily_plays_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the daily listening report that a delivery brought or changed."""
+    wh = _warehouse(spark, data_dir, "revisions")
+    _p.update_daily_plays(wh, src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir))
+    return wh.read(PLAY_REVISIONS)
+
+
+def build_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star from raw files with one row per play, user, song, artist and second, joined by its keys."""
+    wh = _warehouse(spark, data_dir, "keyed")
+    _k.build_keyed_star(wh, src.log_lines(spark, data_dir), src.log_jsonpaths(spark, data_dir), src.song_files(spark, data_dir))
+    return _k.plays_with_dimensions(wh)
+
+
 # resolved plays --------------------------------------------------------------
 def resolve_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact with one row per play and its best catalogue record, stored and read back."""
-    wh = Warehouse.fresh(spark, "resolved")
+    wh = _warehouse(spark, data_dir, "resolved")
     P.guarded_write(wh, _v.resolved_plays(*_staging(spark, data_dir)), RESOLVED_PLAYS, new_load_id())
     return wh.read(RESOLVED_PLAYS)
 
@@ -381,6 +404,7 @@ def artist_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 peak_concurrent_plays = _events_job(_c.peak_concurrent_plays)
+overlapping_sessions = _events_job(_l.overlapping_sessions)
 song_pairs_in_sessions = _events_job(_o.song_pairs_in_sessions)
 artist_colisten_components = _events_job(_o.artist_colisten_components)
 artist_colisten_rank = _events_job(_o.artist_colisten_rank)
@@ -392,16 +416,20 @@ def trace_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t.trace_log_files(eventlog.parse_log_lines(src.log_lines(spark, data_dir), paths), src.song_stg(spark, data_dir))
 
 
+def missing_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find numbered events that neither staging nor the delivered log lines hold."""
+    used = ["sessionId", "itemInSession", "ts"]
+    parsed = eventlog.parse_log_lines(src.log_lines(spark, data_dir), eventlog.manifest_paths(src.log_jsonpaths(spark, data_dir)))
+    delivered = eventlog.rows_where(parsed, F.col("reason").isNull(), used)
+    return _t.missing_session_events(src.event_stg(spark, data_dir).select(*used).unionByName(delivered))
+
+
 def artist_audience_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star with one row per user, song and artist, and report each artist's month from it."""
     events, songs = _staging(spark, data_dir)
-    wh = Warehouse.fresh(spark, "audience")
+    wh = _warehouse(spark, data_dir, "audience")
     load_id = new_load_id()
-    keyed = {
-        USERS: _u.latest_user_state(events),
-        SONGS: _u.current_songs(_u.variant_counts(songs, "song_id", _u.SONG_VARIANT)),
-        ARTISTS: _u.current_artists(_u.variant_counts(songs, "artist_id", _u.ARTIST_VARIANT)),
-    }
+    keyed = _u.keyed_dimensions(events, songs)
     for spec in STAR_TABLES:
         rows = keyed[spec] if spec in keyed else P.build_table(wh, spec, events, songs, load_id)
         P.guarded_write(wh, rows, spec, load_id)

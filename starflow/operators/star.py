@@ -42,11 +42,11 @@ def matched_plays(events: DataFrame, songs: DataFrame,
     return e.join(s, (e["song"] == s["title"]) & (e["artist"] == s["artist_name"]), "inner")
 
 
-def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Fact rows without the generated key, in table order after the key."""
+def songplays(events: DataFrame, songs: DataFrame, *extra: str) -> DataFrame:
+    """Fact rows without the generated key, in table order after the key, then ``extra`` event columns."""
     m = matched_plays(
         events, songs,
-        ["ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist"],
+        ["ts", "userId", "level", "sessionId", "location", "userAgent", "song", "artist", *extra],
         ["song_id", "artist_id", "title", "artist_name"])
     return m.select(
         start_time("ts").alias("startTime"),
@@ -55,7 +55,7 @@ def songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
         F.col("song_id").alias("songId"),
         F.col("artist_id").alias("artistId"),
         F.col("sessionId").cast("bigint").alias("sessionId"),
-        "location", "userAgent")
+        "location", "userAgent", *extra)
 
 
 def users(events: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starflow.functions.timeparts import MS_PER_DAY, start_time
 from starflow.operators.analytics import unique_events
 from starflow.operators.ordered import neighbour
+from starflow.schemas import ARTISTS, SONGS, USERS
 
 EVENT_ORDER = ["ts", "sessionId", "itemInSession"]
 
@@ -142,6 +143,15 @@ def current_songs(counts: DataFrame) -> DataFrame:
                        F.col("artist_id").alias("artistId"), "year", "duration")
 
 
+def keyed_dimensions(events: DataFrame, songs: DataFrame) -> dict:
+    """Users, songs and artists with one row per key, by table spec."""
+    return {
+        USERS: latest_user_state(events),
+        SONGS: current_songs(variant_counts(songs, "song_id", SONG_VARIANT)),
+        ARTISTS: current_artists(variant_counts(songs, "artist_id", ARTIST_VARIANT)),
+    }
+
+
 UPSERT_USERS_CURRENT_SQL = """
 WITH l AS (SELECT userId, arg_max([firstName, lastName, gender, level],
                                   (ts, sessionId, itemInSession)) AS s, max(ts) AS ts

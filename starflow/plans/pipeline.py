@@ -22,7 +22,7 @@ from starflow.plans.warehouse import COMMITS, Warehouse, new_load_id, overwrite_
 from starflow.schemas import (ALL_TABLES, ARTISTS, EVENT_STG, SONG_STG, SONGPLAYS, SONGS,
                               STAR_TABLES, TIME, USERS, TableSpec)
 from starflow.sources import catalogue, eventlog
-from starflow.session import ensure_checkpoint_dir
+from starflow.session import ensure_checkpoint_dir, stored
 from starflow.sources.eventlog import BAD_LINE_MARK, LoadError
 
 STAGING_NAMES = {EVENT_STG.name: "event_staging", SONG_STG.name: "song_staging"}
@@ -41,8 +41,8 @@ def _translate(err: Exception) -> Exception:
     return err
 
 
-def guarded_write(wh: Warehouse, df: DataFrame, spec: TableSpec, load_id: str) -> int:
-    """Write one table for a load and commit it; returns the rows written."""
+def guarded_write(wh: Warehouse, df: DataFrame, spec: TableSpec, load_id: str | None = None) -> int:
+    """Write one table for a load, or for those that rows name, and commit it; returns the rows written."""
     try:
         stats = wh.write(df, spec, load_id)
     except Exception as err:  # the job failed inside Spark; say why in our terms
@@ -50,7 +50,10 @@ def guarded_write(wh: Warehouse, df: DataFrame, spec: TableSpec, load_id: str) -
         if new is err:
             raise
         raise new from None
-    wh.commit(load_id, spec.name, stats["rows"], stats.get("max_key"))
+    if load_id:
+        wh.commit(load_id, spec.name, stats["rows"], stats.get("max_key"))
+    else:
+        wh.commit_held(spec)
     return stats["rows"]
 
 
@@ -93,17 +96,20 @@ def load_song_files(wh: Warehouse, files: DataFrame, load_id: str | None = None)
     return guarded_write(wh, rows, SONG_STG, load_id or new_load_id())
 
 
+def judged(parsed: DataFrame) -> DataFrame:
+    """Parsed lines or files, written once for all who read them; only bad ones keep their text."""
+    return stored(parsed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))), "judged")
+
+
 def load_event_log_tolerant(wh: Warehouse, lines: DataFrame, manifest: DataFrame,
                             load_id: str | None = None) -> tuple[int, int]:
     """Stage good lines and quarantine bad ones: (good rows, bad rows).
 
-    The parsed lines are checkpointed once, so good and bad rows come from
-    the same single parse.
+    Good and bad rows come from the same single parse.
     """
     load_id = load_id or new_load_id()
     paths = eventlog.manifest_paths(manifest)
-    ensure_checkpoint_dir(wh.spark)
-    parsed = eventlog.parse_log_lines(lines, paths).checkpoint()
+    parsed = judged(eventlog.parse_log_lines(lines, paths))
     good = guarded_write(wh, eventlog.good_rows(parsed), EVENT_STG, load_id)
     bad = write_quarantine(wh, eventlog.bad_rows(parsed), EVENT_QUARANTINE, load_id)
     return good, bad
@@ -113,8 +119,7 @@ def load_song_files_tolerant(wh: Warehouse, files: DataFrame,
                              load_id: str | None = None) -> tuple[int, int]:
     """Stage the records of good files and quarantine bad files."""
     load_id = load_id or new_load_id()
-    ensure_checkpoint_dir(wh.spark)
-    parsed = catalogue.parse_song_files(files).checkpoint()
+    parsed = judged(catalogue.parse_song_files(files))
     good = guarded_write(wh, catalogue.good_rows(parsed), SONG_STG, load_id)
     bad = write_quarantine(wh, catalogue.bad_rows(parsed), SONG_QUARANTINE, load_id)
     return good, bad

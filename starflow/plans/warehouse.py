@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -29,6 +30,9 @@ from starflow.session import new_location
 LOAD_COLUMN = "load_id"
 COMMITS = "_commits"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+#: A bucket holds about so much, and a table no more buckets than Spark allows.
+BUCKET_BYTES, MOST_BUCKETS = 1 << 30, 100_000
+SORTED_BY = "sorted_by"
 
 
 def new_load_id() -> str:
@@ -61,15 +65,24 @@ def overwrite_partitions(df: DataFrame, table: str) -> None:
         (df.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
 
 
+def _is_numbered(spec: TableSpec) -> bool:
+    """Whether the table's key is generated."""
+    return spec.key == SONGPLAYS.key
+
+
 class Warehouse:
-    """A database of spec-defined tables at ``location``."""
+    """A database of spec-defined tables at ``location``.
+
+    Bucketed tables are created with ``buckets`` buckets, or else with as many as suit
+    the size that ``expected_bytes`` gives for their spec.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str,
-                 buckets: int | None = None):
+                 buckets: int | None = None, expected_bytes: Callable[[TableSpec], int] | None = None):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
             raise ValueError(f"bad database name {database!r}")
         self.spark, self.database, self.location = spark, database, location
-        self.buckets = buckets
+        self.buckets, self.expected_bytes, self._counts = buckets, expected_bytes, {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
 
     @classmethod
@@ -87,6 +100,28 @@ class Warehouse:
         n = spec if isinstance(spec, str) else spec.name
         return self.spark.catalog.tableExists(f"{self.database}.{n}")
 
+    def bucket_count(self, spec: TableSpec) -> int:
+        """How many buckets the table has, or will have."""
+        if spec.name not in self._counts:
+            n = self.buckets or spec.layout.buckets
+            if self.exists(spec):
+                n = int(self._described(spec)["Num Buckets"])
+            elif self.expected_bytes and not self.buckets:
+                n = min(max(n, -(-self.expected_bytes(spec) // BUCKET_BYTES)), MOST_BUCKETS)
+            self._counts[spec.name] = n
+        return self._counts[spec.name]
+
+    def _described(self, spec: TableSpec) -> dict[str, str]:
+        return {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec)}").collect()}
+
+    def stored_layout(self, spec: TableSpec) -> tuple[str | None, str | None]:
+        """The columns that the stored table is grouped and sorted by, as the catalog has them."""
+        columns = self.spark.catalog.listColumns(f"{self.database}.{spec.name}")
+        group = [c.name for c in columns if c.isBucket] or [c.name for c in columns if c.isPartition and c.name != LOAD_COLUMN]
+        properties = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(spec)}").collect()}
+        order = self._described(spec).get("Sort Columns", "").strip("[]`") or properties.get(SORTED_BY)
+        return group[0] if group else None, order
+
     def ddl(self, spec: TableSpec) -> str:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
         lay = spec.layout
@@ -94,11 +129,12 @@ class Warehouse:
         sql = (f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({cols}, {LOAD_COLUMN} string) "
                f"USING parquet PARTITIONED BY ({', '.join(parts)})")
         if lay.bucket_by:
-            n = self.buckets or lay.buckets
             sql += f" CLUSTERED BY (`{lay.bucket_by}`)"
             if lay.sort_by:
                 sql += f" SORTED BY (`{lay.sort_by}`)"
-            sql += f" INTO {n} BUCKETS"
+            sql += f" INTO {self.bucket_count(spec)} BUCKETS"
+        elif lay.sort_by:
+            sql += f" TBLPROPERTIES ('{SORTED_BY}' = '{lay.sort_by}')"
         return sql
 
     def create(self, spec: TableSpec) -> None:
@@ -164,10 +200,12 @@ class Warehouse:
         return df
 
     # writes ----------------------------------------------------------------
-    def write(self, df: DataFrame, spec: TableSpec, load_id: str,
+    def write(self, df: DataFrame, spec: TableSpec, load_id: str | None,
               guard: bool = True) -> dict:
         """Write ``df`` as load ``load_id`` of the table, replacing that load.
 
+        Without a load id, rows name theirs in a column ``load_id``.
+
         The not-null guard for required columns runs inside the job; a
         violation aborts it and the table keeps what it had. Returns the
         rows written (and the largest key for a keyed fact), observed while
@@ -178,12 +216,13 @@ class Warehouse:
         """
         if not self.exists(spec):
             self.create(spec)
-        out = df.select(*spec.columns)
+        out = df.withColumn(LOAD_COLUMN, F.lit(load_id)) if load_id else df
+        out = out.select(*spec.columns, LOAD_COLUMN)
         if guard and spec.required:
             out = require_not_null(out, spec.required, spec.name)
-        if spec is not SONGPLAYS:
+        if not _is_numbered(spec):
             out = self.arranged(out, spec)
-        return self._replace(out.withColumn(LOAD_COLUMN, F.lit(load_id)), spec)
+        return self._replace(out, spec)
 
     def arranged(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         """Rows dealt to tasks as the table stores them.
@@ -194,7 +233,7 @@ class Warehouse:
         stage.
         """
         lay = spec.layout
-        return rows.hint("rebalance", self.buckets or lay.buckets, lay.bucket_by) if lay.bucket_by else rows
+        return rows.hint("rebalance", self.bucket_count(spec), lay.bucket_by) if lay.bucket_by else rows
 
     def _replace(self, out: DataFrame, spec: TableSpec) -> dict:
         """Store rows in the table's layout, replacing the partitions they belong to."""
@@ -205,13 +244,13 @@ class Warehouse:
         table_cols = self.spark.table(self.name(spec)).columns
         seen = Observation(f"write_{spec.name}_{new_load_id()[:8]}")
         metrics = [F.count(F.lit(1)).alias("rows")]
-        if spec.key and spec.key[0] == "songplayId":
+        if _is_numbered(spec):
             metrics.append(F.max(spec.key[0]).alias("max_key"))
         overwrite_partitions(out.select(*table_cols).observe(seen, *metrics), self.name(spec))
         return seen.get
 
-    def delete(self, spec: TableSpec, doomed: DataFrame, column: str) -> tuple[int, int]:
-        """Remove every row whose ``column`` is in ``doomed``: (rows removed, rows left).
+    def delete(self, spec: TableSpec, doomed: DataFrame, *columns: str) -> tuple[int, int]:
+        """Remove every row that equals one of ``doomed`` in ``columns``, nulls too: (rows removed, rows left).
 
         Only partitions that hold such rows are written again, so no stored file
         keeps them. A partition of which nothing is left is dropped. If the job
@@ -219,15 +258,16 @@ class Warehouse:
         """
         rows = self.spark.table(self.name(spec))
         parts = ([spec.layout.partition_by] if spec.layout.partition_by else []) + [LOAD_COLUMN]
-        doomed = doomed.select(column).distinct()
-        hit = rows.join(doomed, column, "left_semi").groupBy(*parts).agg(F.count(F.lit(1)).alias("hit"))
+        doomed = doomed.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
+        equal = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+        hit = rows.join(doomed, equal, "left_semi").groupBy(*parts).agg(F.count(F.lit(1)).alias("hit"))
         sizes = rows.groupBy(*parts).agg(F.count(F.lit(1)).alias("n"))
         counts = sizes.join(hit, parts, "left").collect()    # one row per partition
         touched = [r for r in counts if r["hit"]]
         rest = [r for r in touched if r["hit"] < r["n"]]
         if rest:
             keys = self.spark.createDataFrame([tuple(r[p] for p in parts) for r in rest], sizes.select(*parts).schema)
-            kept = rows.join(F.broadcast(keys), parts, "left_semi").join(doomed, column, "left_anti")
+            kept = rows.join(F.broadcast(keys), parts, "left_semi").join(doomed, equal, "left_anti")
             self._replace(self.arranged(kept, spec), spec)
         for r in touched:
             if r["hit"] == r["n"]:
@@ -276,6 +316,13 @@ class Warehouse:
         row.select("*", F.current_timestamp().alias("committed_at")).write.insertInto(
             self.name(COMMITS))
 
+    def commit_held(self, spec: TableSpec) -> None:
+        """Record all loads of which the table holds rows."""
+        self._create_commits()
+        top = F.max(spec.key[0]) if _is_numbered(spec) else F.lit(None)
+        held = self.read_with_load(spec).groupBy(LOAD_COLUMN).agg(F.count(F.lit(1)).alias("row_count"), top.cast("bigint").alias("max_key"))
+        held.select(LOAD_COLUMN, F.lit(spec.name), "row_count", "max_key", F.current_timestamp()).write.insertInto(self.name(COMMITS))
+
     def commits(self, load_id: str | None = None) -> DataFrame:
         self._create_commits()
         df = self.spark.table(self.name(COMMITS))

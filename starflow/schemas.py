@@ -17,14 +17,14 @@ class Layout:
     """How a table is stored.
 
     bucket_by: hash-distribute rows on this column (co-located joins and
-      grouping without a shuffle).
+      grouping without a shuffle), into at least ``buckets`` buckets.
     sort_by: order rows inside each file so row-group statistics skip data.
     partition_by: split into folders by value (partition pruning).
     replicated: small enough to broadcast to every task when joined.
     """
 
     bucket_by: str | None = None
-    buckets: int = 16
+    buckets: int = 8
     sort_by: str | None = None
     partition_by: str | None = None
     replicated: bool = False
@@ -48,7 +48,7 @@ def _struct(*cols: tuple[str, T.DataType]) -> T.StructType:
 
 
 S, I, L, D, F = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.FloatType()
-SMALL, TS = T.ShortType(), T.TimestampNTZType()
+SMALL, TS, DAY = T.ShortType(), T.TimestampNTZType(), T.DateType()
 
 EVENT_STG = TableSpec("event_stg", _struct(
     ("artist", S), ("auth", S), ("firstName", S), ("gender", S),
@@ -97,6 +97,23 @@ RESOLVED_PLAYS = TableSpec("resolved_plays", _struct(
     key=("sessionId", "itemInSession"), required=("sessionId", "itemInSession"),
     layout=Layout(sort_by="startTime"))
 
+#: The same with a generated key, for a star whose plays all have a user.
+KEYED_PLAYS = TableSpec("songplays", T.StructType([SONGPLAYS.schema["songplayId"], *RESOLVED_PLAYS.schema.fields]),
+                        key=SONGPLAYS.key, required=(*SONGPLAYS.required, *RESOLVED_PLAYS.key), layout=SONGPLAYS.layout)
+
+#: Log lines that did not load, and why.
+BAD_LINES = TableSpec("event_quarantine", _struct(("file", S), ("line_no", L), ("body", S), ("reason", S)))
+
+#: Each play once, with the delivery that first brought it.
+FIRST_PLAYS = TableSpec("first_plays", _struct(
+    ("sessionId", L), ("itemInSession", I), ("day", DAY), ("userId", L), ("delivered", DAY)),
+    key=("sessionId", "itemInSession"), required=("sessionId", "itemInSession", "day", "delivered"), layout=Layout(sort_by="day"))
+
+#: What each delivery made of a day's figures.
+PLAY_REVISIONS = TableSpec("daily_plays_revisions", _struct(
+    ("day", DAY), ("delivered", DAY), ("revision", I), ("plays_added", L), ("plays", L), ("listeners", L), ("sessions", L)),
+    key=("day", "delivered"), required=("day", "delivered"), layout=Layout(sort_by="day"))
+
 STAGING_TABLES = (EVENT_STG, SONG_STG)
 STAR_TABLES = (SONGPLAYS, USERS, SONGS, ARTISTS, TIME)
 ALL_TABLES = STAGING_TABLES + STAR_TABLES
