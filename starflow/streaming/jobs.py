@@ -23,12 +23,17 @@ def _run(spark: SparkSession, name: str) -> S.StreamRun:
     return S.StreamRun(wh, f"{wh.location}/_checkpoints/{name}", name)
 
 
+def _table(data_dir: str, name: str) -> str:
+    """A table's path as a pattern: a stream then accepts a table stored as one file as well as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 def _events(spark, data_dir):
-    return S.event_stream(spark, data_dir, "event_stg.parquet")
+    return S.event_stream(spark, _table(data_dir, "event_stg"))
 
 
 def _lines(spark, data_dir):
-    return S.line_stream(spark, data_dir, "log_lines.parquet")
+    return S.line_stream(spark, _table(data_dir, "log_lines"))
 
 
 def _paths(spark, data_dir):

@@ -14,6 +14,7 @@ from starflow.plans.warehouse import Warehouse
 from starflow.schemas import EVENT_STG, SONGPLAYS, TIME
 from starflow.sources import eventlog
 from starflow.sources import tables as src
+from starflow.streaming import jobs as stream_jobs
 from starflow.streaming import streams as S
 from tests.conftest import assert_same_rows
 
@@ -125,3 +126,18 @@ def test_raw_log_folder_stream_with_restart(spark):
     assert r.warehouse.read(EVENT_STG).count() == 7
     bad = spark.table(r.warehouse.name("event_quarantine")).collect()
     assert [(b["line_no"], b["reason"]) for b in bad] == [(4, "malformed")]
+
+
+def test_streams_read_tables_stored_as_a_file_or_as_a_folder(spark, tiny):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    events, lines = src.event_stg(spark, tiny), src.log_lines(spark, tiny)
+    events.repartition(3).write.parquet(f"{folder}/event_stg.parquet")
+    lines.repartition(3).write.parquet(f"{folder}/log_lines.parquet")
+    shutil.copy(f"{tiny}/log_jsonpaths.parquet", folder)
+    sessions_ = sessions.gap_sessions(events).drop("session_no").collect()
+    staged = eventlog.good_rows(eventlog.parse_log_lines(
+        lines, eventlog.manifest_paths(src.log_jsonpaths(spark, tiny)))).collect()
+    assert sessions_ and staged
+    for stored in (tiny, folder):
+        assert_same_rows(stream_jobs.stream_user_sessions(spark, stored).collect(), sessions_)
+        assert_same_rows(stream_jobs.stream_log_ingest(spark, stored).collect(), staged)
