@@ -40,3 +40,19 @@ def components(edges: DataFrame) -> DataFrame:
     roots = links.select("b").distinct()
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
         roots.select(F.col("b").alias("node"), F.col("b").alias("root")))
+
+
+def thinned(edges: DataFrame) -> DataFrame:
+    """Fewer edges (a, b) with the same components, for graphs with many more edges than nodes.
+
+    Every node keeps the edge to its smallest neighbour. Of the others only those
+    between groups that these do not connect are needed, once for each two groups.
+    """
+    sides = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    nearest = stored(sides.groupBy("a").agg(F.min("b").alias("b")), "nearest")
+    roots = stored(components(nearest), "roots")
+    between = edges
+    for s in "ab":
+        between = between.join(roots.select(F.col("node").alias(s), F.col("root").alias(f"root_{s}")), s)
+    between = between.where("root_a != root_b").select(F.greatest("root_a", "root_b").alias("a"), F.least("root_a", "root_b").alias("b"))
+    return nearest.unionByName(between.distinct())

@@ -8,6 +8,8 @@ import pytest
 
 from starflow import jobs
 from starflow.operators import cooccurrence as co
+from starflow.operators.components import components, thinned
+from starflow.session import stored
 from tests.conftest import assert_same_rows, duck
 
 
@@ -68,3 +70,25 @@ def test_ranks_equal_the_dense_solution(spark):
     (jobs.artist_colisten_components, co.ARTIST_COLISTEN_COMPONENTS_SQL)])
 def test_jobs_equal_sql(spark, odd, job, sql):
     assert_same_rows(job(spark, odd).collect(), duck(odd).execute(sql).fetchall())
+
+
+def test_lists_do_not_get_shorter_as_the_catalogue_grows(spark, monkeypatch):
+    rows = {}
+    def counted(df, label):
+        kept = stored(df, label)
+        rows[label] = kept.count()
+        return kept
+    monkeypatch.setattr(co, "stored", counted)
+    groups, blocks = 300, 4     # two blocks make a pair for each of 8 tasks
+    found = co.frequent_pairs(members(spark, [(g % groups, f"i{g // 2}") for g in range(12_000)]), "place", "item", 1)
+    assert found.count() > 0
+    assert rows["lists"] <= groups * blocks
+
+
+def test_thinned_edges_keep_the_components(spark):
+    rng = np.random.default_rng(7)
+    edges = [(int(a) * 4 + k, int(b) * 4 + k) for k in range(3) for a, b in rng.integers(0, 60, (2000, 2))] + [(1000, 1001), (1001, 5), (7, 7)]
+    edges = spark.createDataFrame(edges, "a long, b long")
+    few = thinned(edges)
+    assert few.count() < 250
+    assert_same_rows(components(few).collect(), components(edges).collect())
