@@ -92,3 +92,25 @@ def test_thinned_edges_keep_the_components(spark):
     few = thinned(edges)
     assert few.count() < 250
     assert_same_rows(components(few).collect(), components(edges).collect())
+
+
+def test_links_stay_where_they_are_while_ranks_are_passed_on(spark, monkeypatch):
+    plans = []
+    def seen(df, label):
+        if label == "ranks":
+            plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return stored(df, label)
+    monkeypatch.setattr(co, "stored", seen)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], "a string, b string, n long")
+        assert co.weighted_rank(spark.createDataFrame([("a",), ("b",), ("c",)], "node string"), links).count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    scans = [(lines, i) for lines in plans for i, line in enumerate(lines) if "Scan" in line and "share" in line]
+    assert scans
+    for lines, i in scans:
+        while "Join" not in lines[i]:
+            assert "Exchange" not in lines[i]
+            i -= 1
