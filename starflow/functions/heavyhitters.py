@@ -1,44 +1,43 @@
 """Per-task Misra-Gries summaries of (song, artist) pairs (a per-task helper).
 
-Each Arrow batch is counted with pandas, merged into the running summary,
-and cut back to ``k`` counters by subtracting the (k+1)-th largest count.
-Memory stays at k counters plus one batch. The task also reports how many
-rows it saw. Shipped to Python workers by value.
+Rows are counted as they come. When there are many more than ``k`` counters,
+they are cut back to ``k`` by subtracting the (k+1)-th largest count, so the
+cost of cutting is spread over the rows that brought new pairs. Memory stays at
+``ROOM`` times k counters plus one batch. The task also reports how many rows it
+saw. Shipped to Python workers by value.
 """
 
 from __future__ import annotations
 
 import sys
+from collections import Counter
+from heapq import nlargest
 
 import pandas as pd
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Counters are cut back when there are so many times k.
+ROOM = 20
 
-def reduce_to(counts: pd.Series, k: int) -> pd.Series:
+
+def reduce_to(counts: Counter, k: int) -> Counter:
     """Keep at most k counters: subtract the (k+1)-th largest, drop the rest."""
     if len(counts) <= k:
         return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts[counts > cut] - cut
-    return kept
+    cut = nlargest(k + 1, counts.values())[-1]
+    return Counter({pair: n - cut for pair, n in counts.items() if n > cut})
 
 
 def misra_gries_partitions(k: int):
     def summarise(batches):
-        counters = None
-        total = 0
+        counters, total = Counter(), 0
         for pdf in batches:
             total += len(pdf)
-            if not len(pdf):
-                continue
-            vc = pdf.groupby(["song", "artist"], sort=False).size()
-            counters = vc if counters is None else counters.add(vc, fill_value=0)
-            counters = reduce_to(counters.astype("int64"), k)
-        if counters is not None and len(counters):
-            idx = counters.index
-            yield pd.DataFrame({"song": idx.get_level_values(0), "artist": idx.get_level_values(1),
-                                "count": counters.values.astype("int64"), "is_total": False})
-        yield pd.DataFrame({"song": [None], "artist": [None], "count": [total], "is_total": [True]})
+            counters.update(zip(pdf["song"], pdf["artist"]))
+            if len(counters) > ROOM * k:
+                counters = reduce_to(counters, k)
+        rows = [(song, artist, n, False) for (song, artist), n in reduce_to(counters, k).items()]
+        yield pd.DataFrame([*rows, (None, None, total, True)], columns=["song", "artist", "count", "is_total"])
     return summarise

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import functions as F
 
+from starflow.functions import heavyhitters
 from starflow.operators import analytics as A
 from starflow.operators import approx as X
 from starflow.operators import sessions as S
@@ -57,3 +59,15 @@ def test_heavy_hitters_bounds(spark, sf001):
     assert 0 < len(small)
     for key, e in small.items():
         assert exact[key] - n / 51 <= e <= exact[key]
+
+
+def test_counters_are_cut_once_for_many_batches(monkeypatch):
+    cuts, cut = [], heavyhitters.reduce_to
+    monkeypatch.setattr(heavyhitters, "reduce_to", lambda counts, k: cuts.append(len(counts)) or cut(counts, k))
+    # One song in every batch, and others that are played once.
+    batches = (pd.DataFrame({"song": ["hit"] * 5 + [f"s{b}-{i}" for i in range(20)], "artist": "a"}) for b in range(200))
+    (found,) = heavyhitters.misra_gries_partitions(50)(batches)
+    assert len(cuts) <= 200 * 20 / 900 + 2
+    assert found[found["is_total"]]["count"].tolist() == [5000]
+    assert 1000 - 5000 / 51 <= found[found["song"] == "hit"]["count"].item() <= 1000
+    assert len(found) <= 51
