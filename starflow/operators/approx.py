@@ -1,7 +1,8 @@
 """Approximate reports: sketches that stay cheap over the full log.
 
-- distinct counts use HyperLogLog++ (``approx_count_distinct``), merged
-  across tasks, with a 1% relative standard error;
+- distinct counts use HyperLogLog sketches, merged across tasks, with a
+  relative standard error of 1% or less. Where groups are many, the sketch
+  is one that grows with what it has seen, as most groups are small;
 - quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
 - heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
   counters, and summaries merge by adding counters. Every estimate
@@ -21,12 +22,14 @@ from starflow.operators.sessions import session_summary
 from starflow.session import ensure_checkpoint_dir
 
 HLL_RSD = 0.01
+#: The same precision for sketches that grow: 2 to this power registers at most.
+HLL_LOG_REGISTERS = 14
 
 
 def approx_artist_listeners(events: DataFrame) -> DataFrame:
     return (unique_plays(events, "artist").groupBy("artist")
             .agg(F.count(F.lit(1)).alias("plays"),
-                 F.approx_count_distinct("userId", HLL_RSD).alias("listeners_est")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("userId", HLL_LOG_REGISTERS)).alias("listeners_est")))
 
 
 def approx_daily_active_users(events: DataFrame) -> DataFrame:

@@ -71,3 +71,13 @@ def test_counters_are_cut_once_for_many_batches(monkeypatch):
     assert found[found["is_total"]]["count"].tolist() == [5000]
     assert 1000 - 5000 / 51 <= found[found["song"] == "hit"]["count"].item() <= 1000
     assert len(found) <= 51
+
+
+def test_sketches_of_artists_grow_with_their_listeners(spark):
+    events = spark.range(60_000).selectExpr(
+        "'NextSong' AS page", "id AS sessionId", "0 AS itemInSession", "id AS userId",
+        "IF(id < 5000, 'known', string(id % 20000)) AS artist")
+    X.approx_artist_listeners(events).write.format("noop").mode("overwrite").save()
+    plan = X.approx_artist_listeners(events)._jdf.queryExecution().executedPlan().toString()
+    # A HashAggregate of approx_count_distinct keeps full-size registers for every artist.
+    assert "approx_count_distinct" not in plan and "hll_sketch_agg" in plan
