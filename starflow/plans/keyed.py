@@ -57,10 +57,15 @@ def require_unique(wh: Warehouse) -> None:
 
 
 def plays_with_dimensions(wh: Warehouse) -> DataFrame:
-    """Every play of the keyed star with its user's level now, song title, artist name and weekday."""
-    return (wh.read(KEYED_PLAYS)
+    """Every play of the keyed star with its user's level now, song title, artist name and weekday.
+
+    Plays that no catalogue record matches meet no songs and artists: their null ids would all go to one task.
+    """
+    plays = wh.read(KEYED_PLAYS)
+    known = (plays.where("songId IS NOT NULL")
+             .join(wh.read(SONGS).select("songId", "title"), "songId", "left")
+             .join(wh.replicated(ARTISTS).select("artistId", F.col("name").alias("artist_name")), "artistId", "left"))
+    return (known.unionByName(plays.where("songId IS NULL"), allowMissingColumns=True)
             .join(wh.replicated(USERS).select("userId", F.col("level").alias("user_level")), "userId", "left")
-            .join(wh.read(SONGS).select("songId", "title"), "songId", "left")
-            .join(wh.replicated(ARTISTS).select("artistId", F.col("name").alias("artist_name")), "artistId", "left")
             .join(wh.read(TIME).select("startTime", "weekday"), "startTime", "left")
             .select(*KEYED_PLAYS.columns, "user_level", "title", "artist_name", "weekday"))

@@ -112,6 +112,10 @@ def test_repeated_keys_stop_a_keyed_star(spark):
     wh = Warehouse.fresh(spark, "keyed")
     keyed.build_keyed_star(wh, lines_frame(spark, numbered * 2), manifest(spark), files_frame(spark, SONG_LINES))
     assert wh.count(KEYED_PLAYS) == 5
+    report = keyed.plays_with_dimensions(wh)
+    titles = collections.Counter(r.title for r in report.collect())
+    assert sum(titles.values()) == 5 and titles[None] == wh.read(KEYED_PLAYS).where("songId IS NULL").count() > 0
+    assert re.search(r"Filter isnull\(songId", report._jdf.queryExecution().optimizedPlan().toString())   # unmatched plays stay out of the song join
     P.guarded_write(wh, wh.read(USERS).limit(1), USERS, "again")
     with pytest.raises(ConstraintError, match="users"):
         keyed.require_unique(wh)
