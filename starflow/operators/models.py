@@ -3,7 +3,8 @@
 Features are per-user (or per user-month) aggregates computed with
 DataFrame grouping, so they scale with the log; the models are Spark ML
 estimators trained on the cluster. Scores use the log's own history as
-labels: what each user did in the following calendar month.
+labels: what each user did in the following calendar month. Features are
+stored before a model reads them, which it does many times.
 """
 
 from __future__ import annotations
@@ -13,18 +14,34 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.timeparts import month_start, utc_date, utc_hour
 from starflow.operators.analytics import unique_events
-from starflow.session import new_location
+from starflow.session import new_location, stored
 
 SEGMENT_FEATURES = ["plays", "sessions", "active_days", "paid_share", "thumbs_up_rate",
                     "thumbs_down_rate", "night_share", "morning_share", "afternoon_share",
                     "evening_share", "plays_per_session"]
 
 
+#: Events of a session that share a task, at most.
+SESSION_CHUNK = 1024
+
+
+def daily_marks(events: DataFrame, *marks: Column) -> DataFrame:
+    """``marks``, aggregates over the logged events of each known user, session and UTC day.
+
+    Copies of an event share (sessionId, itemInSession) and count once. Neighbours in
+    a session go to the same task, so that few rows are left after it.
+    """
+    key = ["sessionId", "chunk", "itemInSession"]
+    e = events.where(F.col("userId").isNotNull()).withColumn("chunk", F.floor(F.col("itemInSession") / SESSION_CHUNK))
+    return (e.repartition("sessionId", "chunk").dropDuplicates(key)
+            .groupBy("userId", "sessionId", utc_date("ts").alias("day"), month_start("ts").alias("month")).agg(*marks))
+
+
 def user_features(events: DataFrame) -> DataFrame:
     """Activity, plan and time-of-day features per known user."""
     e = unique_events(events.where(F.col("userId").isNotNull()))
@@ -68,26 +85,22 @@ MONTH_FEATURES = ["plays", "sessions", "active_days", "thumbs_down", "thumbs_up"
 
 def monthly_features(events: DataFrame) -> DataFrame:
     """Per (user, UTC month): activity counts, plan and tenure."""
-    e = unique_events(events.where(F.col("userId").isNotNull()))
     page = F.col("page")
-    return e.groupBy("userId", month_start("ts").alias("month")).agg(
-        F.count(F.when(page == "NextSong", 1)).cast("double").alias("plays"),
+    counts = {"plays": page == "NextSong", "thumbs_down": page == "Thumbs Down", "thumbs_up": page == "Thumbs Up",
+              "adverts": page == "Roll Advert", "errors": F.col("status") == 404,
+              "downgrade_visits": page.isin("Downgrade", "Submit Downgrade"),
+              "upgrade_visits": page.isin("Upgrade", "Submit Upgrade")}
+    flags = {"paid": (F.col("level") == "paid").cast("double"), "cancelled": (page == "Cancellation Confirmation").cast("int"),
+             "upgraded": (page == "Submit Upgrade").cast("int"), "free": (F.col("level") == "free").cast("int")}
+    days = daily_marks(events, *[F.count_if(mark).alias(name) for name, mark in counts.items()],
+                       *[F.max(flag).alias(name) for name, flag in flags.items()],
+                       F.max("ts").alias("last"), F.min("registration").alias("registration"))
+    return days.groupBy("userId", "month").agg(
         F.countDistinct("sessionId").cast("double").alias("sessions"),
-        F.countDistinct(utc_date("ts")).cast("double").alias("active_days"),
-        F.count(F.when(page == "Thumbs Down", 1)).cast("double").alias("thumbs_down"),
-        F.count(F.when(page == "Thumbs Up", 1)).cast("double").alias("thumbs_up"),
-        F.count(F.when(page == "Roll Advert", 1)).cast("double").alias("adverts"),
-        F.count(F.when(F.col("status") == 404, 1)).cast("double").alias("errors"),
-        F.count(F.when(page.isin("Downgrade", "Submit Downgrade"), 1)).cast("double")
-        .alias("downgrade_visits"),
-        F.count(F.when(page.isin("Upgrade", "Submit Upgrade"), 1)).cast("double")
-        .alias("upgrade_visits"),
-        F.max((F.col("level") == "paid").cast("double")).alias("paid"),
-        F.coalesce(((F.max("ts") - F.min("registration")) / F.lit(86_400_000.0)), F.lit(0.0))
-        .alias("tenure_days"),
-        F.max((page == "Cancellation Confirmation").cast("int")).alias("cancelled"),
-        F.max((page == "Submit Upgrade").cast("int")).alias("upgraded"),
-        F.max((F.col("level") == "free").cast("int")).alias("free"))
+        F.countDistinct("day").cast("double").alias("active_days"),
+        *[F.sum(name).cast("double").alias(name) for name in counts],
+        *[F.max(name).alias(name) for name in flags],
+        F.coalesce((F.max("last") - F.min("registration")) / F.lit(86_400_000.0), F.lit(0.0)).alias("tenure_days"))
 
 
 def _labelled(months: DataFrame, event: str) -> DataFrame:
@@ -112,7 +125,7 @@ def _fit_stored(pipe: Pipeline, train: DataFrame) -> PipelineModel:
 
 def _score(events: DataFrame, event: str, population, out_col: str) -> DataFrame:
     """Train on months whose next month is in the log; score the last month."""
-    months = monthly_features(events)
+    months = stored(monthly_features(events), "user-months")
     last = months.agg(F.max("month").alias("m")).first()["m"]
     rows = _labelled(months, event).where(population)
     train = rows.where(F.col("month") < F.lit(last))
@@ -148,7 +161,7 @@ def holdout_auc(events: DataFrame, event: str = "cancelled") -> float:
     """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    months = monthly_features(events)
+    months = stored(monthly_features(events), "user-months")
     ordered = [r["month"] for r in months.select("month").distinct().orderBy("month").collect()]
     if len(ordered) < 3:
         raise ValueError("need at least three months: train, held-out, and its next month")

@@ -11,6 +11,7 @@ import random
 
 from starflow.operators import models as M
 from starflow.schemas import EVENT_STG
+from starflow.session import stored
 
 MONTH_STARTS = [1788220800000, 1790812800000, 1793491200000]   # 2026-09/10/11-01 UTC
 DAY = 86_400_000
@@ -76,3 +77,13 @@ def test_scores_after_an_observed_write_in_the_same_session(spark):
     P.stage_events(wh, events, "one")   # a write that observes its row count
     assert M.churn_scores(events).count() > 0
     assert M.user_segments(events, k=3).count() == 60
+
+
+def input_tables(df):
+    """Names, without their random part, of the folders that a frame reads."""
+    return {path.rsplit("/", 2)[-2].rsplit("-", 1)[0] for path in df.inputFiles()}
+
+
+def test_upgrade_scores_read_the_log_once(spark):
+    events = stored(made_up_log(spark, n_users=60), "log")
+    assert input_tables(M.upgrade_scores(events)) == {"user-months"}
