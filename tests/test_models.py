@@ -87,3 +87,8 @@ def input_tables(df):
 def test_upgrade_scores_read_the_log_once(spark):
     events = stored(made_up_log(spark, n_users=60), "log")
     assert input_tables(M.upgrade_scores(events)) == {"user-months"}
+
+
+def test_churn_scores_read_the_log_once(spark):
+    events = stored(made_up_log(spark, n_users=60), "log")
+    assert input_tables(M.churn_scores(events)) == {"user-months"}
