@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions.timeparts import month_start, utc_date, utc_hour
-from starflow.operators.analytics import unique_events
 from starflow.session import new_location, stored
 
 SEGMENT_FEATURES = ["plays", "sessions", "active_days", "paid_share", "thumbs_up_rate",
@@ -44,17 +43,15 @@ def daily_marks(events: DataFrame, *marks: Column) -> DataFrame:
 
 def user_features(events: DataFrame) -> DataFrame:
     """Activity, plan and time-of-day features per known user."""
-    e = unique_events(events.where(F.col("userId").isNotNull()))
-    base = e.groupBy("userId").agg(
-        F.count(F.when(F.col("page") == "NextSong", 1)).alias("plays"),
-        F.countDistinct("sessionId").alias("sessions"),
-        F.countDistinct(utc_date("ts")).alias("active_days"),
-        F.avg((F.col("level") == "paid").cast("double")).alias("paid_share"),
-        F.count(F.when(F.col("page") == "Thumbs Up", 1)).alias("thumbs_up"),
-        F.count(F.when(F.col("page") == "Thumbs Down", 1)).alias("thumbs_down"),
-        *[F.count(F.when((F.col("page") == "NextSong") & utc_hour("ts").between(lo, hi), 1))
-          .alias(f"{n}_plays") for n, (lo, hi) in
-          {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}.items()])
+    play = F.col("page") == "NextSong"
+    hours = {"night": (0, 5), "morning": (6, 11), "afternoon": (12, 17), "evening": (18, 23)}
+    marks = {"plays": play, "thumbs_up": F.col("page") == "Thumbs Up", "thumbs_down": F.col("page") == "Thumbs Down",
+             "paid": F.col("level") == "paid", "levels": F.col("level").isNotNull(),
+             **{f"{n}_plays": play & utc_hour("ts").between(lo, hi) for n, (lo, hi) in hours.items()}}
+    days = daily_marks(events, *[F.count_if(mark).alias(name) for name, mark in marks.items()])
+    base = days.groupBy("userId").agg(
+        F.countDistinct("sessionId").alias("sessions"), F.countDistinct("day").alias("active_days"),
+        *[F.sum(name).alias(name) for name in marks]).withColumn("paid_share", F.try_divide("paid", "levels"))
     denom = F.greatest(F.col("plays"), F.lit(1))
     return base.select(
         "userId", F.col("plays").cast("double"), F.col("sessions").cast("double"),
@@ -69,7 +66,7 @@ def user_features(events: DataFrame) -> DataFrame:
 def user_segments(events: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Each known user's listening segment (k-means on scaled features)."""
     # A fixed row order makes the seeded initialisation repeatable.
-    feats = user_features(events).orderBy("userId")
+    feats = stored(user_features(events), "user-features").orderBy("userId")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

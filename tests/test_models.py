@@ -92,3 +92,8 @@ def test_upgrade_scores_read_the_log_once(spark):
 def test_churn_scores_read_the_log_once(spark):
     events = stored(made_up_log(spark, n_users=60), "log")
     assert input_tables(M.churn_scores(events)) == {"user-months"}
+
+
+def test_segments_read_the_log_once(spark):
+    events = stored(made_up_log(spark, n_users=60), "log")
+    assert input_tables(M.user_segments(events, k=3)) == {"user-features"}
