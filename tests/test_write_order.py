@@ -1,9 +1,14 @@
-"""Rows of one load are written as they come: their common load id gives no reason to sort them."""
+"""What tables cost to write: no needless sort or shuffle, and well compressed files."""
 
+import glob
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse
-from starflow.schemas import EVENT_STG, SONG_STG
+from starflow.schemas import EVENT_STG, SONG_STG, STAGING_TABLES, STAR_TABLES
+from starflow.sources import tables as src
 
 
 def last_plan(spark):
@@ -19,3 +24,11 @@ def test_staging_is_written_without_a_sort(spark):
         assert wh.write(rows, spec, "a") == {"rows": 300}
         assert "Sort" not in last_plan(spark)
         assert wh.load_ids(spec) == {"a"} and wh.count(spec, "a") == 300
+
+
+def test_stored_tables_are_compressed_well(spark, tiny):
+    wh = Warehouse.fresh(spark, "compressed")
+    P.run_from_staging_frames(wh, src.event_stg(spark, tiny), src.song_stg(spark, tiny))
+    for spec in (*STAGING_TABLES, *STAR_TABLES):
+        files = glob.glob(f"{wh.location}/{spec.name}/**/*.parquet", recursive=True)
+        assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
