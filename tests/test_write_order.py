@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse
-from starflow.schemas import EVENT_STG, SONG_STG, STAGING_TABLES, STAR_TABLES
+from starflow.schemas import EVENT_STG, SONG_STG, STAGING_TABLES, STAR_TABLES, USERS
 from starflow.sources import tables as src
 
 
@@ -32,3 +32,17 @@ def test_stored_tables_are_compressed_well(spark, tiny):
     for spec in (*STAGING_TABLES, *STAR_TABLES):
         files = glob.glob(f"{wh.location}/{spec.name}/**/*.parquet", recursive=True)
         assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
+def test_erasing_few_users_leaves_other_rows_in_their_tasks(spark):
+    wh = Warehouse.fresh(spark, "few")
+    rows = spark.range(300).select(F.col("id").alias("userId"), *[F.lit("x").alias(c) for c in USERS.columns[1:]])
+    wh.write(rows, USERS, "a")
+    gone = spark.range(7).select(F.col("id").alias("userId"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert wh.delete(USERS, gone, "userId") == (7, 293)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in last_plan(spark)
+    assert wh.count(USERS) == 293
