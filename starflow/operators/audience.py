@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starflow.session import stored
+
 
 def artist_audience_monthly(facts: DataFrame, users: DataFrame, songs: DataFrame,
                             artists: DataFrame, time: DataFrame) -> DataFrame:
     """Facts, listeners and top song per month and artist.
 
     Facts are counted per listener and song before anything is joined to them but
-    their month, so a popular artist moves one row per listener and song.
+    their month, so a popular artist moves one row per listener and song. The counts
+    are stored, as listeners and top songs both start from them.
     """
     dated = facts.join(time.select("startTime", F.make_date("year", "month", F.lit(1)).alias("month")), "startTime")
-    counted = dated.groupBy("month", "artistId", "userId", "songId").agg(
-        F.count("*").alias("facts"), F.count_if(F.col("level") == "paid").alias("paid"))
+    counted = stored(dated.groupBy("month", "artistId", "userId", "songId").agg(
+        F.count("*").alias("facts"), F.count_if(F.col("level") == "paid").alias("paid")), "counted-facts")
     listeners = counted.groupBy("month", "artistId", "userId").agg(F.sum("facts").alias("facts"), F.sum("paid").alias("paid")).join(
         users.select("userId", "gender"), "userId")
     audience = listeners.groupBy("month", "artistId").agg(

@@ -133,6 +133,7 @@ def test_audience_matches_sql_over_the_stored_star(spark, tiny, monkeypatch):
         con.register(spec.name, built[0].read(spec).toArrow())
     assert_same_rows(got.collect(), con.execute(ARTIST_AUDIENCE_MONTHLY_SQL).fetchall())
     assert sum(r.facts for r in got.collect()) == built[0].count(SONGPLAYS)
+    assert not [f for f in got.inputFiles() if f"/{SONGPLAYS.name}/" in f]    # facts are counted once, for listeners and top songs
 
 
 def test_erasure_leaves_no_trace_in_any_file(spark, tiny):
