@@ -5,9 +5,11 @@ import itertools
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from starflow.llm import embeddup, language, mainhtml, mixing, spelling, turntrie
+from starflow.llm import embeddup, language, mainhtml, mixing, spelling, storage, turntrie
 from starflow.llm.hnsw import Graph
 
 
@@ -164,3 +166,13 @@ def test_surroundings_are_left_out_and_articles_stay():
     for name in ("has-sidebar", "comments-open", "post"):
         assert mainhtml.main_text(f"<body class='{name}'><div class='{name}'><p>{story}</p></div></body>") == story
     assert mainhtml.main_text(f"<p>{story} <span class=ad>buy <span>now</span> cheap</span> The end.</p>") == f"{story} The end."
+
+
+def test_long_texts_reach_python_workers_in_small_batches(spark):
+    batch = F.pandas_udf(lambda texts: pd.Series([int(texts.str.len().sum())] * len(texts)), "long")
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("made up "), 1000).alias("text"))    # 24 MB, invented for this test
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    with storage.small_batches(spark):
+        assert texts.select(batch("text").alias("size")).agg(F.max("size")).first()[0] < 2 * storage.BATCH_BYTES
+    assert spark.conf.get(key) == before
