@@ -5,16 +5,21 @@ import glob
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from starflow.plans import incremental
 from starflow.plans import pipeline as P
 from starflow.plans.warehouse import Warehouse
 from starflow.schemas import EVENT_STG, SONG_STG, STAGING_TABLES, STAR_TABLES, USERS
 from starflow.sources import tables as src
 
 
-def last_plan(spark):
+def write_plans(spark):
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
     plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
-    return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p][-1]
+    return [p for p in plans if "InsertIntoHadoopFsRelationCommand" in p]
+
+
+def last_plan(spark):
+    return write_plans(spark)[-1]
 
 
 def test_staging_is_written_without_a_sort(spark):
@@ -46,3 +51,19 @@ def test_erasing_few_users_leaves_other_rows_in_their_tasks(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in last_plan(spark)
     assert wh.count(USERS) == 293
+
+
+def test_plays_that_no_delivered_record_matches_are_not_shuffled(spark, tiny):
+    wh = Warehouse.fresh(spark, "late")
+    P.reset_schema(wh)
+    P.run_from_staging_frames(wh, src.event_stg(spark, tiny), src.song_stg(spark, tiny))
+    filters = "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold"
+    before = spark.conf.get(filters)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")    # as for a large delivery
+    try:
+        incremental.add_song_files(wh, src.song_files(spark, tiny))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    facts = [p for p in write_plans(spark) if f"{wh.database}.db/songplays" in p or f"{wh.location}/songplays" in p][-1]
+    assert "might_contain" in facts
+    assert spark.conf.get(filters) == before
