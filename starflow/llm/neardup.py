@@ -40,6 +40,8 @@ SLOTS = BANDS * ROWS
 THRESHOLD = 0.8
 #: Shingles of one block of a group that is compared completely, and cells of the tables in which they are counted.
 BLOCK_BYTES, CELLS = 2_000_000, 2_000_000
+#: What a text adds to its block's size at least: two blocks are compared in tables with a cell for each pair of texts.
+TEXT_BYTES = 2_000
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -193,16 +195,21 @@ def _compared(members: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=object)
 
 
+def _several(placed: DataFrame) -> DataFrame:
+    """Groups (key) of ``placed`` texts (key, root, size) that hold several classes, and into how many blocks each is cut."""
+    return (placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"),
+                                      F.sum(F.greatest("size", F.lit(TEXT_BYTES))).alias("size"))
+            .where("least < most").select("key", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
+
+
 def _links_within(groups: DataFrame, nodes: DataFrame, words: DataFrame) -> DataFrame:
     """Links (a, b) between the roots of all similar texts that share a group but not yet a class.
 
     Groups of two are left out: their only pair is that of member and leader.
     """
     placed = groups.where("n > 2").join(nodes, "node").join(words.select("node", "size"), "node").select("key", "node", "root", "size")
-    several = (placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.sum("size").alias("size"))
-               .where("least < most").select("key", F.ceil(F.col("size") / BLOCK_BYTES).cast("int").alias("parts")))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (placed.join(several, "key").withColumn("part", F.pmod(F.hash("node"), "parts")).withColumn("other", other)
+    dealt = (placed.join(_several(placed), "key").withColumn("part", F.pmod(F.hash("node"), "parts")).withColumn("other", other)
              .select("key", "node", "root", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
     return (dealt.join(words.select("node", "shingles"), "node").groupBy("key", "low", "high")
             .applyInPandas(_compared, "a binary, b binary").distinct())

@@ -123,6 +123,11 @@ def test_links_inside_a_hot_boilerplate_group_are_found(spark, monkeypatch):
     assert sum(got[i] == got[i + 1] for i in range(0, n, 2)) >= 0.99 * n / 2
 
 
+def test_groups_of_short_texts_are_cut_by_their_number(spark):
+    placed = spark.range(5000).selectExpr("id % 2 as key", "id as node", "if(id % 2 = 0, id, 1) as root", "80 as size")
+    assert [tuple(r) for r in neardup._several(placed).collect()] == [(0, 3)]    # 2,500 texts of 80 bytes; the other group is one class
+
+
 def test_signature_agreement_estimates_similarity():
     a, b = np.arange(1000, dtype=np.uint32), np.arange(250, 1250, dtype=np.uint32)
     both = neardup.signatures(np.concatenate([a, b]), np.repeat([0, 1], 1000), 2)
